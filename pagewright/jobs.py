@@ -251,3 +251,337 @@ def history_batch_replay(spark: SparkSession, d: str) -> DataFrame:
     replay_batches(store, _t(spark, d, "offer_batches"))
     replay_batches(store, _t(spark, d, "offer_batches"))
     return store.appended()
+
+
+# ------------------------------------------------------------------ reports over the history
+
+
+def offer_search_filter(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.reports import offer_search_filter as search
+
+    return search(_t(spark, d, "offer_history")).select(*HISTORY_COLUMNS)
+
+
+def offer_price_changes(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.reports import offer_price_changes as changes
+
+    return changes(_t(spark, d, "offer_history"))
+
+
+def history_quality_report(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.reports import history_quality_report as report
+
+    return report(_t(spark, d, "offer_history"))
+
+
+def offer_batch_validation(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.reports import offer_batch_validation as validation
+
+    return validation(_t(spark, d, "offer_batches"))
+
+
+def approx_distinct_offers_by_district(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.reports import approx_distinct_offers_by_district as approx
+
+    return approx(_t(spark, d, "offer_history"))
+
+
+def approx_price_per_m2_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.reports import approx_price_per_m2_quantiles as approx
+
+    return approx(_t(spark, d, "offer_history"))
+
+
+def approx_top_listed_offers(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.reports import top_listed_offers
+
+    return top_listed_offers(_listing_links(spark, d))
+
+
+# ------------------------------------------------------------------ listing pages and chains
+
+
+def _listing_parts(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.chains import listing_parts
+
+    return listing_parts(current_pages(_t(spark, d, "listing_pages")))
+
+
+def _listing_links(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.chains import offer_links as links
+
+    return links(_listing_parts(spark, d))
+
+
+def next_page_link(spark: SparkSession, d: str) -> DataFrame:
+    return _listing_parts(spark, d).select("page_id", "url", "next_url")
+
+
+def offer_links(spark: SparkSession, d: str) -> DataFrame:
+    return _listing_links(spark, d)
+
+
+def _chain(spark: SparkSession, d: str, job: str):
+    from pagewright.operators.chains import offer_links as links
+    from pagewright.operators.chains import pagination_chain as walk
+    from pagewright.plans.offer_ingest import materialise
+
+    work = run_dir(spark, job)
+    parts = materialise(spark, _listing_parts(spark, d), f"{work}/listing_parts")
+    return walk(_t(spark, d, "search_seeds"), parts, f"{work}/chain"), links(parts)
+
+
+def pagination_chain(spark: SparkSession, d: str) -> DataFrame:
+    chain, _ = _chain(spark, d, "pagination_chain")
+    return chain
+
+
+def offer_count(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.chains import offer_count as count
+
+    chain, links = _chain(spark, d, "offer_count")
+    return count(_t(spark, d, "search_seeds"), chain, links)
+
+
+def offer_page_lookup(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.plans.offer_ingest import chain_lookup
+
+    lookup, _, _ = chain_lookup(
+        spark, _t(spark, d, "search_seeds"), _t(spark, d, "listing_pages"), _t(spark, d, "offer_pages"),
+        run_dir(spark, "offer_page_lookup"),
+    )
+    return lookup
+
+
+# ------------------------------------------------------------------ offer pages
+
+
+def _offer_parts(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.offers import offer_parts
+
+    return offer_parts(current_pages(_t(spark, d, "offer_pages")))
+
+
+def offer_attributes(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.offers import with_attributes
+
+    return with_attributes(_offer_parts(spark, d)).select("page_id", "url", "attrs")
+
+
+def breadcrumb_tokens(spark: SparkSession, d: str) -> DataFrame:
+    return _offer_parts(spark, d).select("page_id", "tokens")
+
+
+def price_labels(spark: SparkSession, d: str) -> DataFrame:
+    return _offer_parts(spark, d).select("page_id", "labels")
+
+
+def description_paragraphs(spark: SparkSession, d: str) -> DataFrame:
+    return _offer_parts(spark, d).select("page_id", "paragraphs")
+
+
+def attributes_to_columns(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.offers import attributes_to_columns as widen
+
+    return widen(_offer_parts(spark, d))
+
+
+def trim_strings(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.functions.text import trim_unicode
+
+    attrs = offer_attributes(spark, d).where(F.col("attrs").isNotNull())
+    return attrs.select("page_id", F.explode("attrs").alias("attr_key", "raw")).withColumn(
+        "trimmed", trim_unicode(F.col("raw"))
+    )
+
+
+def _raw_attribute(spark: SparkSession, d: str, label: str) -> DataFrame:
+    attrs = offer_attributes(spark, d)
+    raw = F.try_element_at(F.col("attrs"), F.lit(label))
+    return attrs.where(raw.isNotNull()).select("page_id", raw.alias("raw"))
+
+
+def parse_surface(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.functions.numbers import parse_grouped_number
+
+    raw = _raw_attribute(spark, d, "Powierzchnia")
+    return raw.withColumn("surface", parse_grouped_number(F.col("raw")).try_cast("decimal(5,2)"))
+
+
+def parse_rent(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.functions.numbers import parse_grouped_number
+
+    raw = _raw_attribute(spark, d, "Czynsz")
+    return raw.withColumn("rent", parse_grouped_number(F.col("raw")).try_cast("decimal(6,2)"))
+
+
+def parse_floor(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.functions.numbers import parse_floor as floor
+
+    raw = _raw_attribute(spark, d, "Piętro")
+    return raw.withColumn("floor_num", floor(F.col("raw")).try_cast("int"))
+
+
+def parse_first_int(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.functions.numbers import first_digit_run
+
+    attrs = offer_attributes(spark, d).where(F.col("attrs").isNotNull())
+    labels = ["Liczba pokoi", "Liczba pięter", "Rok budowy"]
+    picked = attrs.select("page_id", F.explode(F.map_filter("attrs", lambda k, v: k.isin(labels))).alias("attr_key", "raw"))
+    return picked.withColumn("value", first_digit_run(F.col("raw")).try_cast("int"))
+
+
+def parse_price(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.functions.numbers import price_from_labels
+
+    return _offer_parts(spark, d).select("page_id", price_from_labels(F.col("labels")).try_cast("decimal(10,2)").alias("price"))
+
+
+def reject_bad_offers(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.offers import reject_reason, with_attributes
+
+    parts = with_attributes(_offer_parts(spark, d))
+    return parts.select("page_id", "url", reject_reason().alias("reason")).where(F.col("reason").isNotNull())
+
+
+def _located(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.offers import with_location
+
+    return with_location(_offer_parts(spark, d), _t(spark, d, "known_boroughs"))
+
+
+def title_and_district(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.offers import title_and_district as split
+
+    return split(_offer_parts(spark, d)).select("page_id", "offer_title", "crumbs", "crumb_count", "district")
+
+
+def street_from_breadcrumb(spark: SparkSession, d: str) -> DataFrame:
+    return _located(spark, d).select("page_id", F.col("street_breadcrumb").alias("street"))
+
+
+def street_from_title(spark: SparkSession, d: str) -> DataFrame:
+    return _located(spark, d).select("page_id", F.col("street_title").alias("street"))
+
+
+def resolve_borough(spark: SparkSession, d: str) -> DataFrame:
+    return _located(spark, d).select("page_id", "borough")
+
+
+def street_from_description(spark: SparkSession, d: str) -> DataFrame:
+    return _located(spark, d).select("page_id", F.col("street_description").alias("street"))
+
+
+def clean_street(spark: SparkSession, d: str) -> DataFrame:
+    return _located(spark, d).select("page_id", F.col("street_description").alias("raw"), "street")
+
+
+def offer_location(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.functions.text import trim_unicode
+
+    return _located(spark, d).select(
+        "page_id",
+        trim_unicode(F.col("district")).alias("district"),
+        trim_unicode(F.col("borough")).alias("borough"),
+        trim_unicode(F.col("street")).alias("street"),
+        trim_unicode(F.col("offer_title")).alias("offer_title"),
+    )
+
+
+def _offer_values(spark: SparkSession, d: str, work: str):
+    from pagewright.operators.offers import offer_values
+    from pagewright.plans.offer_ingest import default_batch_ts, materialise
+
+    pages = _t(spark, d, "offer_pages")
+    parts = materialise(spark, _offer_parts(spark, d), f"{work}/offer_parts")
+    return parts, offer_values(parts, _t(spark, d, "known_boroughs"), default_batch_ts(pages))
+
+
+def conform_offer_schema(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.operators.offers import violations
+
+    _, values = _offer_values(spark, d, run_dir(spark, "conform_offer_schema"))
+    return violations(values)
+
+
+def offer_record(spark: SparkSession, d: str) -> DataFrame:
+    """Typed records of current offer pages; upload_date is the last fetch time of the table (whole seconds)."""
+    from pagewright.operators.offers import typed_records
+
+    _, values = _offer_values(spark, d, run_dir(spark, "offer_record"))
+    return typed_records(values)
+
+
+# ------------------------------------------------------------------ ingest and sinks
+
+
+def _ingest(spark: SparkSession, d: str, job: str, batch_ts=None):
+    from pagewright.plans.offer_ingest import default_batch_ts, run_offer_ingest
+
+    work = run_dir(spark, job)
+    pages = _t(spark, d, "offer_pages")
+    ts = default_batch_ts(pages, _t(spark, d, "offer_history")) if batch_ts is None else batch_ts
+    result = run_offer_ingest(
+        spark, _t(spark, d, "search_seeds"), _t(spark, d, "listing_pages"), pages, _t(spark, d, "known_boroughs"),
+        ts, work, f"{work}/staging", f"{work}/fallback",
+    )
+    return result, work
+
+
+def offer_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """One batch from the stored chains; batch time is after the last fetch and the last stored upload."""
+    result, _ = _ingest(spark, d, "offer_ingest")
+    return result.batch
+
+
+def offer_ingest_and_merge(spark: SparkSession, d: str) -> DataFrame:
+    """Ingest one batch, then merge it into a history store over offer_history; run twice, append once."""
+    from pagewright.sources.sinks import read_staging
+
+    result, work = _ingest(spark, d, "offer_ingest_and_merge")
+    staged = read_staging(spark, result.staged_to) if result.staged_to == f"{work}/staging" else result.batch
+    batch_key = int(staged.agg(F.date_format(F.max("upload_date"), "yyyyMMddHHmmss")).collect()[0][0])
+    store = HistoryStore(spark, _t(spark, d, "offer_history"), f"{work}/history")
+    store.merge(batch_key, staged)
+    store.merge(batch_key, staged)
+    return store.batch_rows(batch_key)
+
+
+def staging_overwrite(spark: SparkSession, d: str) -> DataFrame:
+    from pagewright.sources.sinks import overwrite_staging, read_staging
+
+    batches = _t(spark, d, "offer_batches")
+    first = int(batches.agg(F.min("batch_id")).collect()[0][0])
+    _, batch_a = staged_batch(batches, first)
+    _, batch_b = staged_batch(batches)
+    path = f"{run_dir(spark, 'staging_overwrite')}/staging"
+    overwrite_staging(batch_a, path)
+    overwrite_staging(batch_b, path)
+    return read_staging(spark, path)
+
+
+def fallback_export(spark: SparkSession, d: str) -> DataFrame:
+    """Stage the latest batch where staging cannot be written; it lands in its dated fallback folder."""
+    from pagewright.sources.sinks import batch_date_of, read_fallback, stage_batch
+
+    _, batch = staged_batch(_t(spark, d, "offer_batches"))
+    work = run_dir(spark, "fallback_export")
+
+    def unavailable_staging(df, path):
+        raise ConnectionError(f"staging table at {path} is not reachable")
+
+    stage_batch(batch, f"{work}/staging", f"{work}/fallback", write_staging=unavailable_staging)
+    return read_fallback(spark, f"{work}/fallback", batch_date_of(batch))
+
+
+def jdbc_load(spark: SparkSession, d: str) -> DataFrame:
+    """Load the latest batch into an embedded in-process Derby table and read it back."""
+    from pagewright.sources.sinks import load_jdbc, read_jdbc
+
+    _, batch = staged_batch(_t(spark, d, "offer_batches"))
+    url = "jdbc:derby:memory:pagewright_staging;create=true"
+    load_jdbc(batch, url, "OFFERS_TMP")
+    rows = read_jdbc(spark, url, "OFFERS_TMP")
+    out = f"{run_dir(spark, 'jdbc_load')}/readback"
+    rows.write.parquet(out)
+    return spark.read.parquet(out)
