@@ -585,3 +585,36 @@ def jdbc_load(spark: SparkSession, d: str) -> DataFrame:
     out = f"{run_dir(spark, 'jdbc_load')}/readback"
     rows.write.parquet(out)
     return spark.read.parquet(out)
+
+
+# ------------------------------------------------------------------ streams
+
+
+def offer_batch_stream_merge(spark: SparkSession, d: str) -> DataFrame:
+    """offer_batches read as a stream and merged batch by batch; restarted once from its checkpoint."""
+    from pagewright.streaming.batches import run_batch_merge
+
+    work = run_dir(spark, "offer_batch_stream_merge")
+    store = HistoryStore(spark, _t(spark, d, "offer_history"), f"{work}/history")
+    run_batch_merge(spark, d, store, f"{work}/checkpoint", file_glob="offer_batches.parquet")
+    return run_batch_merge(spark, d, store, f"{work}/checkpoint", file_glob="offer_batches.parquet")
+
+
+def quote_page_stream_report(spark: SparkSession, d: str) -> DataFrame:
+    """quote_pages read as a stream; the per-ticker report is kept current and read back at the end."""
+    from pagewright.streaming.pages import QuoteReportStream, page_stream, run_page_stream
+
+    work = run_dir(spark, "quote_page_stream_report")
+    processor = QuoteReportStream(spark, _t(spark, d, "quote_requests"), work)
+    run_page_stream(page_stream(spark, d, "quote_pages.parquet"), processor, f"{work}/checkpoint")
+    return processor.report()
+
+
+def offer_page_stream_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """offer_pages read as a stream; one record per offer link, upserted from each url's current page."""
+    from pagewright.streaming.pages import OfferUpsertStream, page_stream, run_page_stream
+
+    work = run_dir(spark, "offer_page_stream_upsert")
+    processor = OfferUpsertStream(spark, _t(spark, d, "known_boroughs"), work)
+    run_page_stream(page_stream(spark, d, "offer_pages.parquet"), processor, f"{work}/checkpoint")
+    return processor.records()

@@ -36,9 +36,9 @@ LABEL = dict(OVERVIEW_LABELS)
 TEXT_ATTRIBUTES = ["market", "building_type", "building_material", "heating", "windows", "finishing_state", "ownership"]
 
 
-def offer_parts(current_offer_pages: DataFrame) -> DataFrame:
-    """``page_id, url, overview_items, tokens, labels, paragraphs`` of each page (parsed once)."""
-    return extract_offer_parts(current_offer_pages.select("page_id", "url", "html"), "html", keep=("page_id", "url"))
+def offer_parts(current_offer_pages: DataFrame, keep=("page_id", "url")) -> DataFrame:
+    """``keep`` columns + ``overview_items, tokens, labels, paragraphs`` of each page (parsed once)."""
+    return extract_offer_parts(current_offer_pages.select(*keep, "html"), "html", keep=tuple(keep))
 
 
 def attributes_map(items: Column) -> Column:
