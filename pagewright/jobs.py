@@ -494,7 +494,8 @@ def _offer_values(spark: SparkSession, d: str, work: str):
 
     pages = _t(spark, d, "offer_pages")
     parts = materialise(spark, _offer_parts(spark, d), f"{work}/offer_parts")
-    return parts, offer_values(parts, _t(spark, d, "known_boroughs"), default_batch_ts(pages))
+    values = offer_values(parts, _t(spark, d, "known_boroughs"), default_batch_ts(pages))
+    return parts, materialise(spark, values, f"{work}/values")
 
 
 def conform_offer_schema(spark: SparkSession, d: str) -> DataFrame:

@@ -67,7 +67,9 @@ def offer_ingest(spark: SparkSession, seeds: DataFrame, listing_pages: DataFrame
     lookup = materialise(spark, chain_lookup(spark, seeds, listing_pages, offer_pages, work)[0], f"{work}/lookup")
     needed = current_pages(offer_pages).join(lookup.select("page_id").distinct(), "page_id", "left_semi")
     parts = materialise(spark, of.offer_parts(needed), f"{work}/offer_parts")
-    values = of.offer_values(parts, known_boroughs, batch_ts)
+    # Stored once: later filters would otherwise be pushed below the location
+    # rules and repeat their regular expressions for every reference.
+    values = materialise(spark, of.offer_values(parts, known_boroughs, batch_ts), f"{work}/values")
     records = of.typed_records(values)
     rejects = of.rejects(parts, values)
     batch = lookup.select("page_id").join(records, "page_id").select(*OFFER_COLUMNS)
