@@ -74,13 +74,19 @@ def html_table_rows(spark: SparkSession, d: str) -> DataFrame:
     return qt.html_table_rows(current_pages(_t(spark, d, "quote_pages")).select("page_id", "html"))
 
 
-def _current_quote_rows(spark: SparkSession, d: str):
-    pages = current_pages(_t(spark, d, "quote_pages"))
-    return qt.quote_rows_and_rejects(pages.select("page_id", "url", "html"), keep=("page_id", "url"))
+def _current_quote_rows(spark: SparkSession, d: str, job: str = "quote_rows"):
+    """Typed rows and rejects of current quote pages, from one parse written to a run folder."""
+    from pagewright.plans.offer_ingest import materialise
+
+    pages = current_pages(_t(spark, d, "quote_pages")).select("page_id", "url", "html")
+    classified = qt.classify_rows(qt.html_table_rows(pages, keep=("page_id", "url")))
+    classified = materialise(spark, classified, f"{run_dir(spark, job)}/table_rows")
+    rejects = classified.where(F.col("reason").isNotNull()).select("page_id", "url", "row_pos", "reason", "cells")
+    return qt.typed_quotes(classified, keep=("page_id", "url")), rejects
 
 
 def quote_table_rows(spark: SparkSession, d: str) -> DataFrame:
-    rows, _ = _current_quote_rows(spark, d)
+    rows, _ = _current_quote_rows(spark, d, "quote_table_rows")
     return rows.select(
         "page_id",
         qt.ticker_of(F.col("url")).alias("ticker"),
@@ -90,7 +96,7 @@ def quote_table_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quote_rejects(spark: SparkSession, d: str) -> DataFrame:
-    _, rejects = _current_quote_rows(spark, d)
+    _, rejects = _current_quote_rows(spark, d, "quote_rejects")
     return rejects.select("page_id", "url", "row_pos", "reason", "cells")
 
 

@@ -136,6 +136,29 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
     raise TypeError(f"unsupported extracted type {dt}")
 
 
+# Inputs estimated below this many bytes per core are spread over the cores
+# before parsing; larger inputs already arrive in many scan splits.
+SPREAD_BELOW_BYTES_PER_CORE = 128 * 1024 * 1024
+
+
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Round-robin a small page set over all cores; leave a large one in its scan splits.
+
+    Parsing is CPU-bound Python, so a few megabytes of html in one Parquet row
+    group would otherwise be parsed by a single task. The decision uses the
+    optimizer's size estimate, so nothing is executed to make it.
+    """
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        size = int(str(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return pages
+    if size < cores * SPREAD_BELOW_BYTES_PER_CORE:
+        return pages.repartition(cores * 2)
+    return pages
+
+
 def _map_pages(pages: DataFrame, html_col: str, keep: list[str], out_fields: list[T.StructField], page_fn) -> DataFrame:
     """Run ``page_fn(html) -> tuple`` over every row; keep columns pass through untouched.
 
@@ -161,7 +184,7 @@ def _map_pages(pages: DataFrame, html_col: str, keep: list[str], out_fields: lis
             arrays += [pa.array(col, type=t) for col, t in zip(columns, out_types)]
             yield pa.RecordBatch.from_arrays(arrays, names=keep + out_names)
 
-    return pages.select(*keep, html_col).mapInArrow(run, out_schema)
+    return spread_for_parsing(pages.select(*keep, html_col)).mapInArrow(run, out_schema)
 
 
 def extract_quote_tables(pages: DataFrame, html_col: str = "sliced", keep=("page_id",)) -> DataFrame:
