@@ -66,13 +66,43 @@ def latest_price_range(history: DataFrame) -> DataFrame:
     ).select(KEY, (-F.col("_lo.neg")).alias("lo_price"), F.col("_hi.price").alias("hi_price"))
 
 
-def price_changed_offers(staged: DataFrame, history: DataFrame) -> DataFrame:
+def link_state(history: DataFrame) -> DataFrame:
+    """``(link_key, hi, lo)``: one row per link group ever stored, dated or not.
+
+    ``hi`` is the greatest ``(upload_date, price)`` and ``lo`` the greatest
+    ``(upload_date, -price)`` over the group's dated rows (null when it has
+    none). Both are maxima, so the state of a history plus new rows is the
+    same aggregate over the old state rows and the new rows:
+    :func:`fold_link_state`.
+    """
+    keyed = with_link_key(history)
+    dated = F.col("upload_date").isNotNull()
+    return keyed.groupBy(KEY).agg(
+        F.max(F.when(dated, F.struct("upload_date", "price"))).alias("hi"),
+        F.max(F.when(dated, F.struct("upload_date", (-F.col("price")).alias("price")))).alias("lo"),
+    )
+
+
+def fold_link_state(state: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The link state after appending ``new_rows`` to the history ``state`` describes."""
+    return state.unionByName(link_state(new_rows)).groupBy(KEY).agg(F.max("hi").alias("hi"), F.max("lo").alias("lo"))
+
+
+def ranges_from_state(state: DataFrame) -> DataFrame:
+    """``(link_key, lo_price, hi_price)`` at each dated link's latest time, from a link state."""
+    return state.where(F.col("hi").isNotNull()).select(
+        KEY, (-F.col("lo.price")).alias("lo_price"), F.col("hi.price").alias("hi_price")
+    )
+
+
+def price_changed_offers(staged: DataFrame, history: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Staged rows whose price differs from some latest stored version of the same offer.
 
     A null price on either side never differs; a staged row is output once
     however many latest versions differ; price 0 is an ordinary price.
+    ``state`` (from :func:`link_state`) replaces reading the whole history.
     """
-    ranges = latest_price_range(history)
+    ranges = latest_price_range(history) if state is None else ranges_from_state(state)
     keyed = with_link_key(staged)
     p = keyed["price"]
     differs = (
@@ -84,9 +114,9 @@ def price_changed_offers(staged: DataFrame, history: DataFrame) -> DataFrame:
     return keyed.join(ranges, differs, "left_semi").drop(KEY)
 
 
-def new_offers(staged: DataFrame, history: DataFrame) -> DataFrame:
+def new_offers(staged: DataFrame, history: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Staged rows whose link matches no history row at all (undated and unpriced rows count)."""
-    known = distinct_links(history)
+    known = distinct_links(history) if state is None else state.select(KEY)
     keyed = with_link_key(staged)
     return keyed.join(known, KEY, "left_anti").drop(KEY)
 
@@ -106,9 +136,9 @@ def union_distinct(*parts: DataFrame, columns=OFFER_COLUMNS) -> DataFrame:
     return keyed.dropDuplicates(keys).select(*columns)
 
 
-def merge_delta(history: DataFrame, staged: DataFrame) -> DataFrame:
+def merge_delta(history: DataFrame, staged: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """The rows a merge appends: repriced and new staged offers, as a set over the 21 columns."""
-    return union_distinct(price_changed_offers(staged, history), new_offers(staged, history))
+    return union_distinct(price_changed_offers(staged, history, state), new_offers(staged, history, state))
 
 
 def max_id(history: DataFrame) -> int:
