@@ -625,3 +625,13 @@ def offer_page_stream_upsert(spark: SparkSession, d: str) -> DataFrame:
     processor = OfferUpsertStream(spark, _t(spark, d, "known_boroughs"), work)
     run_page_stream(page_stream(spark, d, "offer_pages.parquet"), processor, f"{work}/checkpoint")
     return processor.records()
+
+
+# ------------------------------------------------------------------ price model
+
+
+def offer_price_model(spark: SparkSession, d: str) -> DataFrame:
+    """Price per m2 learned from current priced offers, estimated for unpriced current and staged ones."""
+    from pagewright.plans.price_model import offer_price_model as model
+
+    return model(_t(spark, d, "offer_history"), _t(spark, d, "offer_batches"))
