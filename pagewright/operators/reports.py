@@ -40,15 +40,29 @@ def offer_search_filter(history: DataFrame, districts=SEARCH_DISTRICTS, max_pric
 
 
 def offer_price_changes(history: DataFrame) -> DataFrame:
-    """Each link's distinct (upload_date, price) points in order, with the previous price and the change."""
+    """Each link's distinct (upload_date, price) points in order, with the previous price and the change.
+
+    The previous point is found in two steps, so no task holds all points
+    of one link: within a (link, day) group by a window lag; for the first
+    point of a day, the last point of the link's latest earlier day, from a
+    per-link window over one row per day (a calendar-bounded number).
+    """
     points = (
         history.where(F.col("upload_date").isNotNull() & F.col("price").isNotNull())
         .select(link_key(F.col("link")).alias(KEY), "upload_date", "price")
         .distinct()
+        .withColumn("_day", F.to_date("upload_date"))
+    )
+    in_day = Window.partitionBy(KEY, "_day").orderBy("upload_date", "price")
+    ranked = points.select(
+        "*", F.lag("price").over(in_day).alias("_prev_in_day"), F.row_number().over(in_day).alias("_rn")
     )
-    w = Window.partitionBy(KEY).orderBy("upload_date", "price")
-    prev = F.lag("price").over(w)
-    return points.select(
+    day_last = points.groupBy(KEY, "_day").agg(F.max(F.struct("upload_date", "price")).alias("_last"))
+    by_day = Window.partitionBy(KEY).orderBy("_day")
+    day_prev = day_last.select(KEY, "_day", F.lag(F.col("_last.price")).over(by_day).alias("_prev_day"))
+    joined = ranked.join(day_prev, [KEY, "_day"], "left")
+    prev = F.when(F.col("_rn") == 1, F.col("_prev_day")).otherwise(F.col("_prev_in_day"))
+    return joined.select(
         KEY, "upload_date", "price", prev.alias("prev_price"), (F.col("price") - prev).cast("decimal(11,2)").alias("price_change")
     )
 
