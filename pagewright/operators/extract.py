@@ -71,6 +71,10 @@ def quote_table(html: str, table_class: str = QUOTE_TABLE_CLASS):
         if end is not None and _RISKY_BEFORE_TABLE_END.search(html, 1, end.start()) is None:
             html = html[: end.end()]
             first = htmltree.parse(html[: html.index(">") + 1]).find(tag_is("table"))
+            if first is not None and table_class in first.classes():
+                rows = htmltree.plain_table_rows(html)
+                if rows is not None:
+                    return rows
             tokens = htmltree.plain_tokens(html)
             if tokens is not None and first is not None and table_class in first.classes():
                 return htmltree.table_rows_from_tokens(tokens)

@@ -232,3 +232,25 @@ def table_rows_from_tokens(tokens) -> list[list[str]]:
             if not stack:
                 break
     return [["".join(cells[i]) for i in row] for row in rows]
+
+
+# ------------------------------------------------------------ plain tables
+#
+# A table made only of tr / td / th tags with double-quoted attributes and
+# cells holding plain text (no '<') has one reading: each tr's td texts. A
+# validating full match proves that shape, after which two findall calls give
+# exactly what the tree builder gives.
+
+_ATTR = r'(?:\s+[a-zA-Z_:][-a-zA-Z0-9_:.]*="[^"<>]*")*\s*'
+_PLAIN_TABLE = re.compile(
+    r"<table" + _ATTR + r">(?:\s*<tr" + _ATTR + r">(?:\s*<t[dh]" + _ATTR + r">[^<]*</t[dh]>)*\s*</tr>)*\s*</table\s*>"
+)
+_TR_BODY = re.compile(r"<tr[^>]*>(.*?)</tr>", re.S)
+_TD_TEXT = re.compile(r"<td[^>]*>([^<]*)</td>")
+
+
+def plain_table_rows(table_html: str):
+    """td texts per tr of a table in the plain shape above, or None when it has another shape."""
+    if _PLAIN_TABLE.fullmatch(table_html) is None:
+        return None
+    return [[unescape(text) for text in _TD_TEXT.findall(body)] for body in _TR_BODY.findall(table_html)]

@@ -67,3 +67,12 @@ def test_foreign_pages_parse(data_root):
         if doc is not None:
             offer_parts(doc)
             listing_parts(doc)
+
+
+def test_plain_table_path_declines_other_shapes():
+    assert htmltree.plain_table_rows('<table class="q"><tr><td>1 &amp; 2</td><th>h</th></tr></table>') == [["1 & 2"]]
+    # Markup outside the plain shape must go to the tree builder.
+    assert htmltree.plain_table_rows('<table class="q"><tr><td a="1>2">x</td></tr></table>') is None
+    assert htmltree.plain_table_rows('<table class="q"><tr><td><b>x</b></td></tr></table>') is None
+    assert htmltree.plain_table_rows('<table class="q"><tr><td>x</tr></table>') is None
+    assert quote_table('<table class="qTableFull"><tr><td><b>x</b> y</td></tr></table>') == [["x y"]]
