@@ -147,8 +147,8 @@ def max_id(history: DataFrame) -> int:
     return EMPTY_HISTORY_MAX_ID if value is None else int(value)
 
 
-def with_surrogate_ids(rows: DataFrame, above: int) -> DataFrame:
-    """Give each row a distinct id greater than ``above``, dense from ``above + 1``.
+def dense_ids(rows: DataFrame, above: int) -> tuple[DataFrame, int]:
+    """``(rows with id, row count)``: distinct ids dense from ``above + 1``.
 
     Ids are numbered within each partition and offset by the row counts of
     the partitions before it, so no data moves. ``rows`` must be
@@ -162,8 +162,13 @@ def with_surrogate_ids(rows: DataFrame, above: int) -> DataFrame:
         offsets[pid] = total
         total += n
     if not offsets:
-        return rows.withColumn("id", F.lit(None).cast("bigint")).select("id", *rows.columns)
+        return rows.withColumn("id", F.lit(None).cast("bigint")).select("id", *rows.columns), 0
     offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off).cast("bigint"))])
     within = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     ids = F.lit(above + 1).cast("bigint") + offset_map[F.col("_pid")] + within
-    return tagged.withColumn("id", ids).select("id", *rows.columns)
+    return tagged.withColumn("id", ids).select("id", *rows.columns), total
+
+
+def with_surrogate_ids(rows: DataFrame, above: int) -> DataFrame:
+    """Give each row a distinct id greater than ``above``, dense from ``above + 1`` (see :func:`dense_ids`)."""
+    return dense_ids(rows, above)[0]
