@@ -122,10 +122,12 @@ def stock_price_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def partitioned_export(spark: SparkSession, d: str) -> DataFrame:
-    from pagewright.plans.exports import export_report, read_report_text
+    from pagewright.plans.exports import export_report, read_report_text, staged_at
 
-    report, _ = sr.stock_price_report(_t(spark, d, "quote_pages"), _t(spark, d, "quote_requests"))
     out = run_dir(spark, "partitioned_export")
+    report, _ = sr.stock_price_report(
+        _t(spark, d, "quote_pages"), _t(spark, d, "quote_requests"), stage=staged_at(spark, f"{out}/table_rows")
+    )
     export_report(report, out)
     return read_report_text(spark, out)
 
