@@ -36,7 +36,9 @@ def offer_search_filter(history: DataFrame, districts=SEARCH_DISTRICTS, max_pric
         & F.col("num_rooms").isin(list(rooms))
         & F.col("district").isin(list(districts))
     )
-    return history.where(F.coalesce(ok, F.lit(False)))
+    # A null comparison drops the row like a false one, and plain comparisons
+    # reach the Parquet scan as pushed filters.
+    return history.where(ok)
 
 
 def offer_price_changes(history: DataFrame) -> DataFrame:
