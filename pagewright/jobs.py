@@ -534,6 +534,7 @@ def _ingest(spark: SparkSession, d: str, job: str, batch_ts=None):
         spark, _t(spark, d, "search_seeds"), _t(spark, d, "listing_pages"), pages, _t(spark, d, "known_boroughs"),
         ts, work, f"{work}/staging", f"{work}/fallback",
     )
+    result.batch_key = int(spark.range(1).select(F.date_format(ts, "yyyyMMddHHmmss")).collect()[0][0])
     return result, work
 
 
@@ -549,7 +550,7 @@ def offer_ingest_and_merge(spark: SparkSession, d: str) -> DataFrame:
 
     result, work = _ingest(spark, d, "offer_ingest_and_merge")
     staged = read_staging(spark, result.staged_to) if result.staged_to == f"{work}/staging" else result.batch
-    batch_key = int(staged.agg(F.date_format(F.max("upload_date"), "yyyyMMddHHmmss")).collect()[0][0])
+    batch_key = result.batch_key
     store = HistoryStore(spark, _t(spark, d, "offer_history"), f"{work}/history")
     store.merge(batch_key, staged)
     store.merge(batch_key, staged)

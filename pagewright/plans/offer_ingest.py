@@ -34,6 +34,7 @@ class IngestResult:
     rejects: DataFrame  # page_id, url, reason
     lookup: DataFrame  # seed_id, chain_position, link_position, link, page_id
     staged_to: str | None = None
+    batch_key: int | None = None  # identifies the batch in the history commits
 
 
 def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
