@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewright.llm import bpe, exact_dedup, line_dedup, quality_rules, simhash_dedup, toxicity, url_filter
+from pagewright.llm import bpe, exact_dedup, license_scan, line_dedup, mixing, quality_rules, simhash_dedup, toxicity, url_filter
 from pagewright.sources.tables import read_table
 
 #: Hosts and paths that are listed by hand; the longest that fits a url decides.
@@ -78,3 +78,26 @@ def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the lines that an earlier document or line already holds."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every license notice in the documents, with the wording differences from the standard text."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+#: Shares of tokens wanted per domain: the languages of good text, and whatever is labelled bad or toxic.
+DOMAIN_TARGETS = {"en": 0.50, "de": 0.16, "es": 0.16, "fr": 0.16, "junk": 0.02}
+
+
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The domain of each labelled document: its language, or junk when its text is bad or toxic."""
+    junk = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    return docs.select("doc_id", "lang").join(labels.select("doc_id", "quality", "toxic"), "doc_id").select(
+        "doc_id", F.when(junk, "junk").otherwise(F.col("lang")).alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to use each document so that the domains reach their target shares of tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    domains = labelled_domains(docs, read_table(spark, tables_dir, "labels"))
+    return mixing.document_rates(docs, domains, DOMAIN_TARGETS)
