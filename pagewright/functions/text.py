@@ -18,7 +18,7 @@ def trim_unicode(c: Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Pairs (accented letter, base letter) for the Latin letters U+00C0..U+024F.
+    """Pairs (accented letter, base letter) for the Latin letters U+00C0..U+1EFF.
 
     A letter whose canonical decomposition starts with an ASCII letter maps to
     that letter; letters with a stroke or slash, which do not decompose, map
@@ -27,7 +27,7 @@ def _accent_table() -> tuple[str, str]:
     strokes = {"ł": "l", "Ł": "L", "đ": "d", "Đ": "D", "ø": "o", "Ø": "O", "ħ": "h", "Ħ": "H",
                "ŧ": "t", "Ŧ": "T", "ƀ": "b", "ı": "i", "ƚ": "l", "ɨ": "i", "ʉ": "u"}
     src, dst = [], []
-    for code in range(0xC0, 0x250):
+    for code in range(0xC0, 0x1F00):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if ch in strokes:
@@ -42,8 +42,8 @@ ACCENTED, ACCENT_BASES = _accent_table()
 
 
 def strip_accents(c: Column) -> Column:
-    """Reduce accented Latin letters to their base letter (``ą`` to ``a``, ``ł`` to ``l``)."""
-    return F.translate(c, ACCENTED, ACCENT_BASES)
+    """Reduce accented Latin letters to their base letter (``ą`` to ``a``, ``ł`` to ``l``), combining accents included."""
+    return F.regexp_replace(F.translate(c, ACCENTED, ACCENT_BASES), r"\p{M}+", "")
 
 
 def link_key(c: Column) -> Column:

@@ -51,7 +51,6 @@ DESCRIPTION_SECTION_CLASS = "section-description"
 
 STRING_ARRAY = T.ArrayType(T.StringType())
 
-_RISKY_BEFORE_TABLE_END = re.compile(r"<(?:table|!--|script|style|textarea|title|template|!\[cdata\[)", re.I)
 _TABLE_END = re.compile(r"</table\s*>", re.I)
 
 
@@ -62,22 +61,14 @@ def quote_table(html: str, table_class: str = QUOTE_TABLE_CLASS):
     """Rows of td texts of the first ``table`` whose class list holds ``table_class``.
 
     Returns None when there is no such table. A ``tr`` without ``td`` gives [].
-    When the html starts at the table and holds no nested table, comment or raw
-    text element before the first ``</table>``, the rest of the page cannot
-    change the table, so it is not parsed.
+    When everything from the start to the first ``</table>`` proves to be a plain
+    table, the rest of the page cannot change it, so it is not parsed.
     """
     if html.startswith("<table"):
         end = _TABLE_END.search(html)
-        if end is not None and _RISKY_BEFORE_TABLE_END.search(html, 1, end.start()) is None:
-            html = html[: end.end()]
-            first = htmltree.parse(html[: html.index(">") + 1]).find(tag_is("table"))
-            if first is not None and table_class in first.classes():
-                rows = htmltree.plain_table_rows(html)
-                if rows is not None:
-                    return rows
-            tokens = htmltree.plain_tokens(html)
-            if tokens is not None and first is not None and table_class in first.classes():
-                return htmltree.table_rows_from_tokens(tokens)
+        rows = htmltree.plain_table_rows(html[: end.end()]) if end is not None else None
+        if rows is not None and parse(html[: html.index(">") + 1]).find(tag_with_class("table", table_class)):
+            return rows
     table = parse(html).find(tag_with_class("table", table_class))
     if table is None:
         return None
@@ -140,27 +131,12 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
     raise TypeError(f"unsupported extracted type {dt}")
 
 
-# Inputs estimated below this many bytes per core are spread over the cores
-# before parsing; larger inputs already arrive in many scan splits.
-SPREAD_BELOW_BYTES_PER_CORE = 128 * 1024 * 1024
-
-
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Round-robin a small page set over all cores; leave a large one in its scan splits.
+    """Deal the pages evenly to the session's number of shuffle partitions.
 
-    Parsing is CPU-bound Python, so a few megabytes of html in one Parquet row
-    group would otherwise be parsed by a single task. The decision uses the
-    optimizer's size estimate, so nothing is executed to make it.
+    Parsing is CPU-bound Python, and a Parquet row group of any size is read by one task.
     """
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        size = int(str(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return pages
-    if size < cores * SPREAD_BELOW_BYTES_PER_CORE:
-        return pages.repartition(cores * 2)
-    return pages
+    return pages.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _map_pages(pages: DataFrame, html_col: str, keep: list[str], out_fields: list[T.StructField], page_fn) -> DataFrame:

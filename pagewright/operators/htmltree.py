@@ -81,9 +81,11 @@ class _HiddenText(str):
 
 
 def _collect_text(node: Element, out: list[str]) -> None:
-    for child in node.children:
+    stack = node.children[::-1]
+    while stack:
+        child = stack.pop()
         if isinstance(child, Element):
-            _collect_text(child, out)
+            stack += child.children[::-1]
         elif isinstance(child, _Text):
             out.append(child)
 
@@ -156,84 +158,6 @@ def link_with_href_and_no_class(e: Element) -> bool:
     return e.tag == "a" and "href" in e.attrs and not e.attrs.get("class", "").strip()
 
 
-# ------------------------------------------------------------ fast tokenizer
-#
-# For markup made only of plain start/end tags and text (no comments,
-# declarations, processing instructions or raw-text elements, and every '<'
-# opening a tag), one regular expression yields the same tokens as
-# ``html.parser``, several times faster.
-
-_TAG = re.compile(
-    r"<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-)
-_NOT_PLAIN = re.compile(r"<[!?]|<(?:script|style|textarea|title|template|xmp|iframe|noembed|noframes|noscript|plaintext)\b", re.I)
-
-
-def plain_tokens(html: str):
-    """Tokens ``(kind, name, text)`` of plain markup, or None when html is not plain.
-
-    kind is 'start', 'end' or 'text'; tag names are lower-cased; text is
-    entity-decoded. Attributes are not parsed.
-    """
-    if _NOT_PLAIN.search(html):
-        return None
-    tokens = []
-    pos = 0
-    for m in _TAG.finditer(html):
-        if m.start() > pos:
-            tokens.append(("text", None, html[pos : m.start()]))
-        tokens.append(("end" if m.group(1) else "start", m.group(2).lower(), m.group(3)))
-        pos = m.end()
-    if pos < len(html):
-        tokens.append(("text", None, html[pos:]))
-    # Every '<' must have opened a recognised tag, or html.parser may read it differently.
-    if html.count("<") != sum(1 for t in tokens if t[0] != "text"):
-        return None
-    return [(k, n, unescape(v) if k == "text" else v) for k, n, v in tokens]
-
-
-def table_rows_from_tokens(tokens) -> list[list[str]]:
-    """td texts of each tr of the first element, which must be the table.
-
-    Streams the tokens with the tree builder's rules (void elements, end tags
-    closing the latest open element of their name) without building a tree:
-    a td belongs to every open tr, text to every open td.
-    """
-    stack: list[tuple[str, int]] = []  # (tag, index into rows or cells)
-    rows: list[list[int]] = []  # per tr: indices into cells
-    cells: list[list[str]] = []  # per td: text pieces
-    for kind, name, value in tokens:
-        if kind == "text":
-            for tag, idx in stack:
-                if tag == "td":
-                    cells[idx].append(value)
-        elif kind == "start":
-            if name in VOID_ELEMENTS or value.rstrip().endswith("/"):
-                continue
-            if name == "td":
-                idx = len(cells)
-                cells.append([])
-                for tag, row in stack:
-                    if tag == "tr":
-                        rows[row].append(idx)
-                stack.append(("td", idx))
-            elif name == "tr":
-                stack.append(("tr", len(rows)))
-                rows.append([])
-            else:
-                stack.append((name, -1))
-        else:
-            if name in VOID_ELEMENTS:
-                continue
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
-            if not stack:
-                break
-    return [["".join(cells[i]) for i in row] for row in rows]
-
-
 # ------------------------------------------------------------ plain tables
 #
 # A table made only of tr / td / th tags with double-quoted attributes and
@@ -243,7 +167,7 @@ def table_rows_from_tokens(tokens) -> list[list[str]]:
 
 _ATTR = r'(?:\s+[a-zA-Z_:][-a-zA-Z0-9_:.]*="[^"<>]*")*\s*'
 _PLAIN_TABLE = re.compile(
-    r"<table" + _ATTR + r">(?:\s*<tr" + _ATTR + r">(?:\s*<t[dh]" + _ATTR + r">[^<]*</t[dh]>)*\s*</tr>)*\s*</table\s*>"
+    r"<table" + _ATTR + r">(?:\s*<tr" + _ATTR + r">(?:\s*<(t[dh])" + _ATTR + r">[^<]*</\1>)*\s*</tr>)*\s*</table\s*>"
 )
 _TR_BODY = re.compile(r"<tr[^>]*>(.*?)</tr>", re.S)
 _TD_TEXT = re.compile(r"<td[^>]*>([^<]*)</td>")

@@ -88,7 +88,7 @@ def typed_quotes(classified: DataFrame, keep=("page_id",)) -> DataFrame:
         parse_spaced_number(cell(2), PRICE_TYPE).alias("high"),
         parse_spaced_number(cell(3), PRICE_TYPE).alias("low"),
         parse_spaced_number(cell(4), PRICE_TYPE).alias("close"),
-        parse_spaced_number(cell(5), "decimal(38,4)").cast("bigint").alias("volume"),
+        parse_spaced_number(cell(5), "decimal(38,4)").try_cast("bigint").alias("volume"),
         parse_spaced_number(cell(6), TURNOVER_TYPE).alias("turnover"),
     )
 

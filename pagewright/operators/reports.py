@@ -85,10 +85,10 @@ def history_quality_report(history: DataFrame) -> DataFrame:
     )
     tied = F.col("hi.price").isNotNull() & (F.col("hi.price") != -F.col("lo.neg"))
     return per_link.agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.sum("null_upload_date").cast("bigint").alias("null_upload_date"),
-        F.sum("null_price").cast("bigint").alias("null_price"),
-        F.sum("zero_price").cast("bigint").alias("zero_price"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("null_upload_date"), F.lit(0)).cast("bigint").alias("null_upload_date"),
+        F.coalesce(F.sum("null_price"), F.lit(0)).cast("bigint").alias("null_price"),
+        F.coalesce(F.sum("zero_price"), F.lit(0)).cast("bigint").alias("zero_price"),
         F.count("*").alias("link_groups"),
         F.count_if(F.col("spellings") > 1).alias("respelled_groups"),
         F.count_if(tied).alias("tied_groups"),
@@ -108,11 +108,11 @@ def offer_batch_validation(batches: DataFrame) -> DataFrame:
         F.count_if(F.col("link").isNull()).alias("null_links"),
     )
     per_batch = per_link.groupBy("batch_id").agg(
-        F.sum("rows").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.sum("null_links").cast("bigint").alias("null_links"),
         (F.sum("rows") - F.sum("distinct_rows")).cast("bigint").alias("repeated_rows"),
         F.count_if(F.col("prices") >= 2).alias("multi_price_links"),
-        F.sum("zero_price").cast("bigint").alias("zero_price"),
+        F.coalesce(F.sum("zero_price"), F.lit(0)).cast("bigint").alias("zero_price"),
     )
     times = batches.groupBy("batch_id").agg(F.count_distinct("upload_date").alias("upload_times"))
     return per_batch.join(times, "batch_id").select(

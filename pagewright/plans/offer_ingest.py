@@ -16,6 +16,8 @@ costs one stage, not the whole job.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,13 +46,13 @@ def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def default_batch_ts(offer_pages: DataFrame, history: DataFrame | None = None) -> Column:
     """A batch time from the data: the last fetch (whole seconds), and after the last stored upload."""
-    last_fetch = offer_pages.agg(F.max("fetched_at")).collect()[0][0]
-    ts = F.date_trunc("second", F.lit(last_fetch)).cast("timestamp_ntz")
-    if history is not None:
+    ts = offer_pages.agg(F.max("fetched_at")).collect()[0][0]
+    if ts is not None and history is not None:
         last_upload = history.agg(F.max("upload_date")).collect()[0][0]
-        if last_upload is not None and last_fetch is not None and last_upload >= last_fetch:
-            ts = (F.date_trunc("second", F.lit(last_upload)) + F.expr("INTERVAL 1 SECOND")).cast("timestamp_ntz")
-    return ts
+        if last_upload is not None and last_upload >= ts.replace(microsecond=0):
+            ts = last_upload + timedelta(seconds=1)
+    # As text, so that no time zone of the session or the machine moves it.
+    return F.lit(ts and ts.replace(microsecond=0).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def chain_lookup(spark: SparkSession, seeds: DataFrame, listing_pages: DataFrame, offer_pages: DataFrame,

@@ -9,7 +9,7 @@ flag). The model is a regularised linear regression, trained by Spark ML
 across the cluster on every training row.
 
 Estimates are made for current stored versions and staged rows whose price
-is 0 ("ask for price") or missing.
+is 0 ("ask for price") or missing. Without a surface only the price per square metre is estimated.
 """
 
 from __future__ import annotations
@@ -65,13 +65,13 @@ def fit(history: DataFrame, reg_param: float = 0.1) -> PipelineModel:
 
 
 def unpriced_offers(history: DataFrame, batches: DataFrame) -> DataFrame:
-    """Current stored versions and staged rows with price 0 or missing, and a surface above 0."""
+    """Current stored versions and staged rows with price 0 or missing, whether or not their surface is known."""
     stored = latest_offer_version(history).withColumn("source", F.lit("history")).withColumn(
         "batch_id", F.lit(None).cast("bigint")
     )
     staged = batches.withColumn("source", F.lit("batch")).withColumn("id", F.lit(None).cast("bigint"))
     both = stored.unionByName(staged)
-    return both.where((F.coalesce(F.col("price"), F.lit(0)) == 0) & (F.col("surface") > 0))
+    return both.where(F.coalesce(F.col("price"), F.lit(0)) == 0)
 
 
 def estimate(model: PipelineModel, offers: DataFrame) -> DataFrame:

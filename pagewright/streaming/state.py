@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -9,10 +12,11 @@ from pagewright.sources import fs
 
 
 class VersionedTable:
-    """A Parquet table rewritten as ``root/v=<epoch>`` and published through ``root/_current``.
+    """A Parquet table of which every micro-batch writes and publishes a new version.
 
-    Readers see the last published version. A replayed epoch rewrites its own
-    version folder and republishes it, which changes nothing.
+    The pointer file names the epoch that published last, its version and the one before. An epoch
+    that is processed again -- the stream stopped after publishing, before it noted the epoch as
+    done -- reads what it read the first time and writes to a new folder.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -20,26 +24,29 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _pointer(self) -> str:
-        return f"{self.root}/_current"
+    def _published(self) -> dict:
+        text = fs.read_text(self.spark, f"{self.root}/_current")
+        return json.loads(text) if text else {"epoch": None, "path": None, "before": None}
 
-    def current_path(self) -> str | None:
-        text = fs.read_text(self.spark, self._pointer())
-        return text.strip() if text else None
+    def _path_before(self, epoch: int | None) -> str | None:
+        last = self._published()
+        return last["before"] if epoch is not None and last["epoch"] == epoch else last["path"]
 
-    def read(self) -> DataFrame:
-        path = self.current_path()
+    def read(self, epoch: int | None = None) -> DataFrame:
+        """The last published version, or the one that ``epoch`` starts from."""
+        path = self._path_before(epoch)
         if path is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
 
     def write(self, df: DataFrame, epoch: int) -> str:
-        path = f"{self.root}/v={epoch}"
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        path = f"{self.root}/v={epoch}-{uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.parquet(path)
         return path
 
-    def publish(self, path: str) -> None:
-        fs.write_text(self.spark, self._pointer(), path)
+    def publish(self, path: str, epoch: int) -> None:
+        fs.write_text(self.spark, f"{self.root}/_current", json.dumps(
+            {"epoch": epoch, "path": path, "before": self._path_before(epoch)}))
 
 
 BATCH_CONFS = ("spark.sql.adaptive.enabled",)

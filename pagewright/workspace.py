@@ -17,11 +17,13 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (a unique subfolder of ``spark.checkpoint.dir``).
 
-    Only when the session has none -- the setting is unset -- is a local
-    folder created and set as the checkpoint directory.
+    A local session without the setting gets a new local folder; a cluster's
+    executors could not share one, so there the setting is required.
     """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="pagewright-"))
     return sc.getCheckpointDir()
 
