@@ -75,8 +75,8 @@ def prefix_tree(conversations: DataFrame, vocabulary: str) -> tuple[DataFrame, D
 
     # Sorted by path, a turn comes right before the turns that follow it: depth-first order. Each block of the
     # sorted nodes adds up its own tokens, and the blocks' totals, one row each, place the blocks.
-    encoded = nodes.withColumn("e", encode("role", "text")).select("node", "depth", "path", "e.*")
-    ordered = stored(encoded.repartitionByRange("path").withColumn("block", F.spark_partition_id()), "chat_nodes")
+    dealt = nodes.repartitionByRange("path").withColumn("block", F.spark_partition_id())
+    ordered = stored(dealt.withColumn("e", encode("role", "text")).select("node", "depth", "path", "block", "e.*"), "chat_nodes")
     size = F.size("tokens").cast("long")
     blocks = ordered.groupBy("block").agg(F.sum(size).alias("size"))
     before = F.sum("size").over(Window.orderBy("block")) - F.col("size")
