@@ -23,12 +23,22 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
 
 
+#: Deletes the shuffle files of a query when it ends, not when the driver next collects its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared run folder and read back.
 
     The files replace the lineage: a lost executor costs one re-read, not a
-    recomputation, and ids given to rows stay the same for every later reader.
+    recomputation, and ids given to rows stay the same for every later reader. With
+    them written, the shuffle files behind them are deleted.
     """
-    path = f"{run_dir(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = f"{run_dir(spark, name)}/{name}", spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
