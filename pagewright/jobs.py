@@ -2,7 +2,7 @@
 
 ``tables_dir`` is a folder holding one ``<name>.parquet`` per stored table
 (quote_pages, quote_requests, listing_pages, search_seeds, offer_pages,
-offer_history, offer_batches, known_boroughs). Jobs that write -- staging,
+offer_history, offer_batches, known_boroughs, search_visits). Jobs that write -- staging,
 history appends, exports, stream state -- write under a fresh folder of the
 session's checkpoint root (see :mod:`pagewright.workspace`) and return what
 they read back.
@@ -17,6 +17,7 @@ from pagewright.functions.dates import parse_day_month_year, parse_year_month_da
 from pagewright.functions.numbers import parse_spaced_number, round_half_even
 from pagewright.functions.text import link_key
 from pagewright.operators import history as hist
+from pagewright.operators import market
 from pagewright.operators import quotes as qt
 from pagewright.operators.extract import LISTING_MARKER, QUOTE_TABLE_MARKER
 from pagewright.operators.trailing import trailing_mean_at as trailing_mean_at_op
@@ -49,9 +50,9 @@ def staged_batch(batches: DataFrame, batch_id: int | None = None) -> tuple[int,
 # ------------------------------------------------------------------ pages
 
 
-def page_snapshot_scan(spark: SparkSession, d: str) -> DataFrame:
-    """Current page of every stored url of the three page tables."""
-    parts = [current_pages(_t(spark, d, name)) for name in PAGE_TABLES]
+def page_snapshot_scan(spark: SparkSession, d: str, tables: tuple[str, ...] = PAGE_TABLES) -> DataFrame:
+    """Current page of every stored url of the given page tables."""
+    parts = [current_pages(_t(spark, d, name)) for name in tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -173,6 +174,12 @@ def quote_snapshot_conflicts(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def daily_quote_series(spark: SparkSession, d: str) -> DataFrame:
+    """Each ticker's trading days once, from all stored fetches of its quote pages."""
+    pages = _t(spark, d, "quote_pages").where(F.col("html").isNotNull())
+    return qt.daily_quote_series(pages)
+
+
 # ------------------------------------------------------------------ history
 
 
@@ -306,6 +313,36 @@ def approx_top_listed_offers(spark: SparkSession, d: str) -> DataFrame:
     return top_listed_offers(_listing_links(spark, d))
 
 
+def district_price_index(spark: SparkSession, d: str) -> DataFrame:
+    return market.district_price_index(_t(spark, d, "offer_history"))
+
+
+def offer_comparables(spark: SparkSession, d: str) -> DataFrame:
+    return market.offer_comparables(_t(spark, d, "offer_history"))
+
+
+def stale_offers(spark: SparkSession, d: str) -> DataFrame:
+    return market.stale_offers(_t(spark, d, "search_visits"), _t(spark, d, "offer_history"))
+
+
+# ------------------------------------------------------------------ the page store
+
+
+def missing_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Needed pages without stored content, over all requests and searches."""
+    from pagewright.plans.page_store import missing_pages as missing
+
+    tables = [_t(spark, d, n) for n in ("quote_requests", "quote_pages", "search_seeds", "listing_pages", "offer_pages")]
+    return missing(spark, *tables, run_dir(spark, "missing_pages"))
+
+
+def history_backfill(spark: SparkSession, d: str) -> DataFrame:
+    """The price history rebuilt from every stored offer page."""
+    from pagewright.plans.page_store import history_backfill as backfill
+
+    return backfill(spark, _t(spark, d, "offer_pages"), _t(spark, d, "known_boroughs"), run_dir(spark, "history_backfill"))
+
+
 # ------------------------------------------------------------------ listing pages and chains
 
 

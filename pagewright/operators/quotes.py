@@ -102,3 +102,17 @@ def quote_rows_and_rejects(quote_pages: DataFrame, keep=("page_id", "url")) -> t
     classified = classify_rows(html_table_rows(quote_pages, keep=keep))
     rejects = classified.where(F.col("reason").isNotNull()).select(*keep, "row_pos", "reason", "cells")
     return typed_quotes(classified, keep=keep), rejects
+
+
+def daily_quote_series(quote_pages: DataFrame) -> DataFrame:
+    """One row per ticker and date from all given fetches, taken whole from one page: page_id, fetched_at, values.
+
+    A row with a close goes before one without, then the latest fetch, the larger page_id, and the row that
+    stands first in its page. It is one maximum per day, combined before rows are shuffled.
+    """
+    keep = ("page_id", "url", "fetched_at")
+    rows = typed_quotes(classify_rows(html_table_rows(quote_pages, keep=keep)), keep=(*keep, "row_pos"))
+    values = ["open", "high", "low", "close", "volume", "turnover"]
+    best = F.max(F.struct(F.col("close").isNotNull().alias("priced"), "fetched_at", "page_id", (-F.col("row_pos")).alias("up"), *values))
+    days = rows.groupBy(ticker_of(F.col("url")).alias("ticker"), "date").agg(best.alias("best"))
+    return days.select("ticker", "date", *[f"best.{c}" for c in (*values, "page_id", "fetched_at")])

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "quote_pages", "quote_requests", "listing_pages", "search_seeds", "offer_pages",
-    "offer_history", "offer_batches", "known_boroughs",
+    "offer_history", "offer_batches", "known_boroughs", "search_visits",
 ]
 
 
