@@ -144,6 +144,20 @@ def test_license_wordings(spark):
     assert found == [(1, 1, "Apache-2.0"), (5, 0, "GPL-3.0"), (6, 0, "CC-BY-4.0"), (6, 1, "CC-BY-NC-4.0")]
 
 
+def test_license_texts_and_headers_over_several_lines(spark):
+    known = license_scan.standard_notices()
+    texts = ["/* " + text.replace("\n", "\n * ") + "\n */" for _, text in known]
+    texts.append("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy */")
+    texts.append("# demo is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+                 "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.")
+    texts.append("Released under the MIT License and licensed under the Apache License, Version 2.0.")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect():
+        found.setdefault(r.doc_id, []).append(r.license)
+    assert list(found.values()) == [*([name] for name, _ in known), ["MPL-2.0"], ["GPL-3.0"], ["MIT", "Apache-2.0"]]
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(9)
     kinds = {"a": ["alba", "arco", "ando"], "b": ["bolo", "brim", "baku"], "c": ["cedar", "civic", "comet"]}
