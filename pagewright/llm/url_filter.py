@@ -16,12 +16,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"[a-z0-9]+")
+#: Letters and digits are tokens of their own, since a blocked word may stand next to a number.
+TOKEN = re.compile(r"[A-Za-z]+|[0-9]+")
 
 #: Site names that are blocked when no listing decides: gambling, pills, adult, ad and spam hosts.
 BLOCKED_WORDS = ("casino", "free-bets", "cheap-pills", "adult-x", "ads-track", "spam-farm", "porn", "xxx", "viagra", "poker")
 
 
+def url_tokens(text: str) -> frozenset[str]:
+    return frozenset(t.lower() for t in TOKEN.findall(text))
+
+
 @dataclass(frozen=True)
 class Rule:
     """``pattern`` is searched in ``host + path``; of several matches the highest ``weight`` wins."""
@@ -34,7 +39,9 @@ class Rule:
 
     @property
     def tokens(self) -> frozenset[str]:
-        return frozenset(TOKEN.findall(self.name.lower()))
+        """The tokens that every match holds whole: not the end of a listing, nor digits at the ends of a word, which may go on."""
+        cut = r"(?:[A-Za-z]+|[0-9]+)\Z" if self.listed else r"\A[0-9]+|[0-9]+\Z"
+        return url_tokens(re.sub(cut, "", self.name))
 
 
 def listing(verdict: str, prefix: str) -> Rule:
@@ -91,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow") -> D
         for url in urls:
             host, path = split_url(url)
             site = host + path
-            fits = [rule for token in {"", *TOKEN.findall(site.lower())} for rule, pattern in compiled.get(token, ())
+            fits = [rule for token in {"", *url_tokens(site)} for rule, pattern in compiled.get(token, ())
                     if pattern.search(site)]
             best = min(fits, key=lambda r: (-r.weight, r.name), default=None)
             out.append((host, path, best.name if best and best.listed else None,

@@ -57,6 +57,19 @@ def test_url_rules(spark, url, host, path, rule, verdict):
     assert tuple(url_filter.judge_urls(pages, rules).drop("matched").first()) == (1, host, path, rule, verdict)
 
 
+def test_indexed_url_rules_judge_like_all_rules(spark):
+    """Made-up hosts with numbers next to blocked words, and listings that end inside a word or number."""
+    rules = [url_filter.listing("block", x) for x in ("example.com/ad", "example.com/v2", "exam", "shop.net/EN/")]
+    rules += [url_filter.blocked_word(w) for w in ("casino", "bet365", "4you", "adult-x")]
+    hosts = ["casino24.com", "24casino.com", "casinos.com", "bet3650.org", "14you.org", "my-adult-x1.net", "example.com", "a.shop.net", "\u212acasino.com"]
+    urls = [f"http://{h}/{path}" for h in hosts for path in ("", "ads/", "ad", "v23", "EN/x", "en/x", "casino")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in url_filter.judge_urls(pages, rules).collect():
+        fits = [x for x in rules if re.search(x.pattern, r.host + r.path)]
+        best = min(fits, key=lambda x: (-x.weight, x.name), default=None)
+        assert r.matched == (best and best.name), urls[r.page_id]
+
+
 def test_segment_tree_encodes_like_the_tokenizer_library():
     rng = random.Random(1)
     mine, theirs = bpe.WordTokenizer(vocabulary_file()), Tokenizer.from_file(vocabulary_file())
