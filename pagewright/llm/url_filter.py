@@ -19,8 +19,19 @@ from pyspark.sql import functions as F
 #: Letters and digits are tokens of their own, since a blocked word may stand next to a number.
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+")
 
-#: Site names that are blocked when no listing decides: gambling, pills, adult, ad and spam hosts.
-BLOCKED_WORDS = ("casino", "free-bets", "cheap-pills", "adult-x", "ads-track", "spam-farm", "porn", "xxx", "viagra", "poker")
+#: Words of site names that are blocked when no listing decides. A listing can allow a site that one of them hits by mistake.
+BLOCKED_WORDS = (
+    # gambling
+    "baccarat", "bets", "betting", "bingo", "blackjack", "bookmaker", "casino", "casinos", "gambling", "jackpot", "poker", "roulette", "slots", "sportsbook",
+    # pills
+    "cialis", "levitra", "pills", "tramadol", "viagra", "xanax",
+    # adult
+    "adult", "camgirls", "erotic", "escorts", "hentai", "milf", "nude", "nudes", "porn", "porno", "sex", "xxx",
+    # advertising
+    "ads", "adserver", "adservice", "adtech", "clickbank", "popads", "popunder",
+    # spam
+    "linkfarm", "spam", "spammer", "warez",
+)
 
 
 def url_tokens(text: str) -> frozenset[str]:

@@ -46,6 +46,7 @@ def test_ablations_count_what_each_rule_rejects(spark):
     ("https://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
     ("https://shop.net/fr/x", "shop.net", "/fr/x", "net/fr/", "block"),
     ("https://adult-x.example.org/en/", "adult-x.example.org", "/en/", None, "block"),
+    ("https://sports-betting.example.org/", "sports-betting.example.org", "/", None, "block"),
     ("https://example.org?q=casino", "example.org", "", None, "allow"),
     ("https://x.com", "x.com", "", None, "allow"),
     ("no scheme", "", "", None, "allow"),
