@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewright.llm import bpe, exact_dedup, license_scan, line_dedup, mixing, quality_rules, simhash_dedup, toxicity, url_filter
+from pagewright.llm import (
+    bpe, centroids, exact_dedup, license_scan, line_dedup, mixing, quality_model, quality_rules, simhash_dedup, source_divergence,
+    toxicity, url_filter,
+)
 from pagewright.sources.tables import read_table
 
 #: Hosts and paths that are listed by hand; the longest that fits a url decides.
@@ -101,3 +105,27 @@ def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     domains = labelled_domains(docs, read_table(spark, tables_dir, "labels"))
     return mixing.document_rates(docs, domains, DOMAIN_TARGETS)
+
+
+#: What ``divergent_sources`` returns, in DuckDB's dialect.
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql").read_text(encoding="utf-8")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding with its centroid, after five rounds over 40 centroids."""
+    return centroids.centroid_clusters(read_table(spark, tables_dir, "embeddings"), size=64, k=40, rounds=5)
+
+
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words are from the other sources of its language, and the words that set it apart."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"), top_terms=200)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, from a model that never saw the labels of one fold in five."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").filter(~held_out)
+    scored = quality_model.score_texts(docs, quality_model.train(docs, labels))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.3).cast("int").alias("predicted"))
