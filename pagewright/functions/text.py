@@ -18,31 +18,28 @@ def trim_unicode(c: Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Pairs (accented letter, base letter) for the Latin letters U+00C0..U+1EFF.
+    """Every letter that is written with an accent, and the letter without it, in any alphabet.
 
-    A letter whose canonical decomposition starts with an ASCII letter maps to
-    that letter; letters with a stroke or slash, which do not decompose, map
-    to the letter they are drawn from.
+    A letter's canonical decomposition is its base letter and its accents. Letters
+    with a stroke or slash do not decompose; they map to the letter they are drawn from.
     """
     strokes = {"ł": "l", "Ł": "L", "đ": "d", "Đ": "D", "ø": "o", "Ø": "O", "ħ": "h", "Ħ": "H",
                "ŧ": "t", "Ŧ": "T", "ƀ": "b", "ı": "i", "ƚ": "l", "ɨ": "i", "ʉ": "u"}
-    src, dst = [], []
-    for code in range(0xC0, 0x1F00):
-        ch = chr(code)
-        base = unicodedata.normalize("NFD", ch)[0]
-        if ch in strokes:
-            base = strokes[ch]
-        if base != ch and base.isascii() and base.isalpha():
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
+    bases = {}
+    for letter in map(chr, range(0xC0, 0x10000)):
+        base = unicodedata.normalize("NFD", letter)[0]
+        base = strokes.get(base, base)
+        # Hangul syllables decompose too, but into letters.
+        if base != letter and unicodedata.category(letter)[0] == "L" and all(map(unicodedata.combining, unicodedata.normalize("NFD", letter)[1:])):
+            bases[letter] = base
+    return "".join(bases), "".join(bases.values())
 
 
 ACCENTED, ACCENT_BASES = _accent_table()
 
 
 def strip_accents(c: Column) -> Column:
-    """Reduce accented Latin letters to their base letter (``ą`` to ``a``, ``ł`` to ``l``), combining accents included."""
+    """Reduce accented letters to their base letter (``ą`` to ``a``, ``ł`` to ``l``), combining accents included."""
     return F.regexp_replace(F.translate(c, ACCENTED, ACCENT_BASES), r"\p{M}+", "")
 
 

@@ -634,6 +634,15 @@ def jdbc_load(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def offer_tables(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Set the lasting offer tables up anew, load them, and report the rules and contents of every column."""
+    from pagewright.sources.offer_tables import HISTORY, STAGING, recreate_tables
+
+    _, staged = staged_batch(_t(spark, d, "offer_batches"))
+    tables = recreate_tables(spark, _t(spark, d, "offer_history"), staged, root)
+    return tables.column_report(HISTORY).unionByName(tables.column_report(STAGING))
+
+
 # ------------------------------------------------------------------ streams
 
 

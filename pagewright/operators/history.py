@@ -15,7 +15,7 @@ skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagewright.functions.text import link_key, text_key
@@ -147,28 +147,20 @@ def max_id(history: DataFrame) -> int:
     return EMPTY_HISTORY_MAX_ID if value is None else int(value)
 
 
-def dense_ids(rows: DataFrame, above: int) -> tuple[DataFrame, int]:
-    """``(rows with id, row count)``: distinct ids dense from ``above + 1``.
+def with_surrogate_ids(rows: DataFrame, above: int) -> DataFrame:
+    """``rows`` with distinct ids, dense from ``above + 1``, in place of any ``id`` column.
 
     Ids are numbered within each partition and offset by the row counts of
-    the partitions before it, so no data moves. ``rows`` must be
-    deterministic -- read from files, not recomputed from a shuffle -- since
-    the counts and the numbering are two passes over it.
+    the partitions before it, so no data moves: the tasks look their offset up
+    in a table of one row per partition. ``rows`` must be deterministic -- read
+    from files, not recomputed from a shuffle -- since the counts and the
+    numbering are two passes over it.
     """
-    tagged = rows.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
-    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_pid").count().collect())
-    offsets, total = {}, 0
-    for pid, n in counts:
-        offsets[pid] = total
-        total += n
-    if not offsets:
-        return rows.withColumn("id", F.lit(None).cast("bigint")).select("id", *rows.columns), 0
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off).cast("bigint"))])
+    columns = [c for c in rows.columns if c != "id"]
+    tagged = rows.select(*columns, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mono"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_pid").count().select(
+        "_pid", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
     within = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    ids = F.lit(above + 1).cast("bigint") + offset_map[F.col("_pid")] + within
-    return tagged.withColumn("id", ids).select("id", *rows.columns), total
-
-
-def with_surrogate_ids(rows: DataFrame, above: int) -> DataFrame:
-    """Give each row a distinct id greater than ``above``, dense from ``above + 1`` (see :func:`dense_ids`)."""
-    return dense_ids(rows, above)[0]
+    return tagged.join(F.broadcast(offsets), "_pid").select(
+        (F.lit(above + 1).cast("bigint") + F.col("_offset") + within).alias("id"), *columns)

@@ -18,6 +18,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pagewright-tests-"))
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="pagewright-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

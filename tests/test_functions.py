@@ -89,3 +89,9 @@ def test_trim_and_link_key(spark):
     assert one_column(spark, [f"\n  beton{NBSP}\t", "a b"], trim_unicode) == ["beton", "a b"]
     got = one_column(spark, ["https://x.example/Oferta-Łąka ", " https://x.example/a"], link_key)
     assert got == ["https://x.example/oferta-laka", " https://x.example/a"]
+
+
+def test_letters_of_every_alphabet_lose_their_accents(spark):
+    spellings = {"ǿ": "o", "ά": "α", "й": "и", "Ł": "l", "Ǻ": "a", "ệ": "e", "한": "한"}
+    rows = spark.createDataFrame(list(spellings.items()), "link string, base string")
+    assert {r.base: r.k for r in rows.select("base", link_key(F.col("link")).alias("k")).collect()} == {b: b for b in spellings.values()}

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from pagewright.operators.history import latest_offer_version, merge_delta, with_surrogate_ids
 from pagewright.schemas import OFFER_COLUMNS, offer_schema
-from pagewright.sources.history_store import HistoryStore
+from pagewright.sources import fs
+from pagewright.sources.history_store import HistoryStore, bucket_of
 from pagewright.workspace import run_dir
 
 T1, T2, T3 = (dt.datetime(2024, 1, d, 6, 0, 0) for d in (1, 2, 3))
@@ -75,3 +78,39 @@ def test_surrogate_ids_dense_and_unique(spark):
     rows.write.parquet(path)
     got = [r["id"] for r in with_surrogate_ids(spark.read.parquet(path), 1008).collect()]
     assert sorted(got) == list(range(1009, 2009))
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_links(spark):
+    history, staged = frames(spark)
+    root = run_dir(spark, "test_history")
+    store = HistoryStore(spark, history, root)
+    store.merge(5, staged.where("link = 'a'"))
+    before = json.loads(fs.read_text(spark, f"{root}/state/_current"))
+    store.merge(6, staged.where("link = 'g'"))
+    after = json.loads(fs.read_text(spark, f"{root}/state/_current"))
+    changed = [b for b, path in after["buckets"].items() if before["buckets"].get(b) != path]
+    assert changed == [str(r[0]) for r in spark.range(1).select(bucket_of(F.lit("g"))).collect()]
+
+
+def test_a_stop_between_commit_and_state_is_made_up_for(spark, monkeypatch):
+    history, staged = frames(spark)
+    root = run_dir(spark, "test_history")
+    with monkeypatch.context() as stop:
+        stop.setattr(HistoryStore, "_fold", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            HistoryStore(spark, history, root).merge(5, staged)
+    store = HistoryStore(spark, history, root)  # a later run
+    assert not store.merge(5, staged) and store.merge(6, staged)
+    assert sorted((r["link"], int(r["price"])) for r in store.batch_rows(6).collect()) == [("h", 800), ("h", 810)]
+    ids = [r["id"] for r in store.table().collect()]
+    assert len(ids) == len(set(ids)) == 16
+
+
+def test_a_pointer_file_is_replaced_in_one_step(spark, monkeypatch):
+    path = f"{run_dir(spark, 'test_pointer')}/_current"
+    fs.write_text(spark, path, "old ą")
+    fs.write_text(spark, path, "new ą")
+    assert fs.read_text(spark, path) == "new ą"
+    with pytest.raises(AttributeError):  # stopped while writing: the old text stays
+        fs.write_text(spark, path, None)
+    assert fs.read_text(spark, path) == "new ą"
