@@ -25,7 +25,7 @@ from pagewright.operators.trailing import trailing_month_avg as trailing_month_a
 from pagewright.plans import stock_report as sr
 from pagewright.schemas import HISTORY_COLUMNS, OFFER_COLUMNS
 from pagewright.sources.history_store import HistoryStore
-from pagewright.sources.pages import current_pages, marker_slice
+from pagewright.sources.pages import current_pages, marker_slice, pages_to_parse
 from pagewright.sources.tables import read_table
 from pagewright.workspace import run_dir
 
@@ -50,9 +50,21 @@ def staged_batch(batches: DataFrame, batch_id: int | None = None) -> tuple[int,
 # ------------------------------------------------------------------ pages
 
 
-def page_snapshot_scan(spark: SparkSession, d: str, tables: tuple[str, ...] = PAGE_TABLES) -> DataFrame:
-    """Current page of every stored url of the given page tables."""
-    parts = [current_pages(_t(spark, d, name)) for name in tables]
+def page_snapshot_scan(spark: SparkSession, d: str, tables: tuple[str, ...] = PAGE_TABLES, index_root: str | None = None) -> DataFrame:
+    """Current page of every stored url of the given page tables.
+
+    With ``index_root``, a lasting folder, each run indexes only the files that came since the last one.
+    """
+    from pagewright.sources.page_index import PageIndex
+
+    parts = []
+    for name in tables:
+        pages, entries = _t(spark, d, name), None
+        if index_root is not None:
+            index = PageIndex(spark, f"{index_root.rstrip('/')}/{name}")
+            index.refresh(pages)
+            entries = index.entries()
+        parts.append(current_pages(pages, entries))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -72,14 +84,14 @@ def marker_slice_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def html_table_rows(spark: SparkSession, d: str) -> DataFrame:
-    return qt.html_table_rows(current_pages(_t(spark, d, "quote_pages")).select("page_id", "html"))
+    return qt.html_table_rows(pages_to_parse(_t(spark, d, "quote_pages")))
 
 
 def _current_quote_rows(spark: SparkSession, d: str, job: str = "quote_rows"):
     """Typed rows and rejects of current quote pages, from one parse written to a run folder."""
     from pagewright.plans.offer_ingest import materialise
 
-    pages = current_pages(_t(spark, d, "quote_pages")).select("page_id", "url", "html")
+    pages = pages_to_parse(_t(spark, d, "quote_pages"))
     classified = qt.classify_rows(qt.html_table_rows(pages, keep=("page_id", "url")))
     classified = materialise(spark, classified, f"{run_dir(spark, job)}/table_rows")
     rejects = classified.where(F.col("reason").isNotNull()).select("page_id", "url", "row_pos", "reason", "cells")
@@ -349,7 +361,7 @@ def history_backfill(spark: SparkSession, d: str) -> DataFrame:
 def _listing_parts(spark: SparkSession, d: str) -> DataFrame:
     from pagewright.operators.chains import listing_parts
 
-    return listing_parts(current_pages(_t(spark, d, "listing_pages")))
+    return listing_parts(pages_to_parse(_t(spark, d, "listing_pages")))
 
 
 def _listing_links(spark: SparkSession, d: str) -> DataFrame:
@@ -404,7 +416,7 @@ def offer_page_lookup(spark: SparkSession, d: str) -> DataFrame:
 def _offer_parts(spark: SparkSession, d: str) -> DataFrame:
     from pagewright.operators.offers import offer_parts
 
-    return offer_parts(current_pages(_t(spark, d, "offer_pages")))
+    return offer_parts(pages_to_parse(_t(spark, d, "offer_pages")))
 
 
 def offer_attributes(spark: SparkSession, d: str) -> DataFrame:
@@ -482,11 +494,14 @@ def parse_price(spark: SparkSession, d: str) -> DataFrame:
     return _offer_parts(spark, d).select("page_id", price_from_labels(F.col("labels")).try_cast("decimal(10,2)").alias("price"))
 
 
-def reject_bad_offers(spark: SparkSession, d: str) -> DataFrame:
-    from pagewright.operators.offers import reject_reason, with_attributes
+def reject_bad_offers(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Pages that cannot give an offer record, with the reason; the parts of all others are written beside them.
+
+    ``out`` (default: a run folder) receives ``rejected=true`` and ``rejected=false``.
+    """
+    from pagewright.operators.offers import split_rejects
 
-    parts = with_attributes(_offer_parts(spark, d))
-    return parts.select("page_id", "url", reject_reason().alias("reason")).where(F.col("reason").isNotNull())
+    return split_rejects(_offer_parts(spark, d), out or run_dir(spark, "reject_bad_offers"))[1]
 
 
 def _located(spark: SparkSession, d: str) -> DataFrame:

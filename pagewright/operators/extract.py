@@ -8,7 +8,8 @@ done with built-in column expressions in the JVM.
 
 Callers should filter and prune pages *before* calling these functions:
 filters do not cross a ``mapInArrow`` boundary, and every byte of html shipped
-to Python costs serialisation.
+to Python costs serialisation. Pages are parsed where they lie;
+:func:`pagewright.sources.pages.pages_to_parse` deals them to enough tasks.
 """
 
 from __future__ import annotations
@@ -131,14 +132,6 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
     raise TypeError(f"unsupported extracted type {dt}")
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Deal the pages evenly to the session's number of shuffle partitions.
-
-    Parsing is CPU-bound Python, and a Parquet row group of any size is read by one task.
-    """
-    return pages.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _map_pages(pages: DataFrame, html_col: str, keep: list[str], out_fields: list[T.StructField], page_fn) -> DataFrame:
     """Run ``page_fn(html) -> tuple`` over every row; keep columns pass through untouched.
 
@@ -164,7 +157,7 @@ def _map_pages(pages: DataFrame, html_col: str, keep: list[str], out_fields: lis
             arrays += [pa.array(col, type=t) for col, t in zip(columns, out_types)]
             yield pa.RecordBatch.from_arrays(arrays, names=keep + out_names)
 
-    return spread_for_parsing(pages.select(*keep, html_col)).mapInArrow(run, out_schema)
+    return pages.select(*keep, html_col).mapInArrow(run, out_schema)
 
 
 def extract_quote_tables(pages: DataFrame, html_col: str = "sliced", keep=("page_id",)) -> DataFrame:

@@ -189,6 +189,17 @@ def rejects(parts: DataFrame, values: DataFrame) -> DataFrame:
     return rejected.unionByName(violating)
 
 
+def split_rejects(parts: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """``(accepted parts, rejects)`` of parsed offer pages, written side by side under ``out`` in one pass.
+
+    Rejects are ``(page_id, url, reason)``; the accepted keep every extracted part.
+    """
+    judged = with_attributes(parts).withColumn("reason", reject_reason())
+    judged.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(out)
+    written = parts.sparkSession.read.schema(judged.schema.add("rejected", "boolean")).parquet(out)
+    return written.where("not rejected").select(parts.columns), written.where("rejected").select("page_id", "url", "reason")
+
+
 def attributes_to_columns(parts: DataFrame) -> DataFrame:
     """Fourteen known overview labels as trimmed text columns; other labels kept in ``extra``."""
     attributed = with_attributes(parts).where(F.col("attrs").isNotNull())

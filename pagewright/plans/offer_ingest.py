@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pagewright.operators import chains as ch
 from pagewright.operators import offers as of
 from pagewright.schemas import OFFER_COLUMNS
-from pagewright.sources.pages import current_pages
+from pagewright.sources.pages import current_page_ids, pages_to_parse
 from pagewright.sources.sinks import stage_batch
 
 
@@ -58,17 +58,17 @@ def default_batch_ts(offer_pages: DataFrame, history: DataFrame | None = None) -
 def chain_lookup(spark: SparkSession, seeds: DataFrame, listing_pages: DataFrame, offer_pages: DataFrame,
                  work: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(lookup, chain, links)``: link occurrences along every chain paired with current offer pages."""
-    parts = materialise(spark, ch.listing_parts(current_pages(listing_pages)), f"{work}/listing_parts")
+    parts = materialise(spark, ch.listing_parts(pages_to_parse(listing_pages)), f"{work}/listing_parts")
     chain = ch.pagination_chain(seeds, parts, f"{work}/chain")
     links = ch.offer_links(parts)
-    lookup = ch.offer_page_lookup(ch.link_occurrences(chain, links), current_pages(offer_pages))
+    lookup = ch.offer_page_lookup(ch.link_occurrences(chain, links), current_page_ids(offer_pages))
     return lookup, chain, links
 
 
 def offer_ingest(spark: SparkSession, seeds: DataFrame, listing_pages: DataFrame, offer_pages: DataFrame,
                  known_boroughs: DataFrame, batch_ts: Column, work: str) -> IngestResult:
     lookup = materialise(spark, chain_lookup(spark, seeds, listing_pages, offer_pages, work)[0], f"{work}/lookup")
-    needed = current_pages(offer_pages).join(lookup.select("page_id").distinct(), "page_id", "left_semi")
+    needed = pages_to_parse(offer_pages, lookup.select("page_id", F.col("link").alias("url")).distinct())
     parts = materialise(spark, of.offer_parts(needed), f"{work}/offer_parts")
     # Stored once: later filters would otherwise be pushed below the location
     # rules and repeat their regular expressions for every reference.

@@ -13,7 +13,7 @@ from pagewright.operators.quotes import planned_quote_urls
 from pagewright.plans.offer_ingest import materialise
 from pagewright.plans.stock_report import MAX_PAGES, QUOTE_BASE_URL
 from pagewright.schemas import OFFER_COLUMNS
-from pagewright.sources.pages import current_pages
+from pagewright.sources.pages import dealt_pages, pages_to_parse
 
 
 def without_stored_page(kind: str, needed: DataFrame, pages: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def without_stored_page(kind: str, needed: DataFrame, pages: DataFrame) -> DataF
 def missing_pages(spark: SparkSession, requests: DataFrame, quote_pages: DataFrame, seeds: DataFrame,
                   listing_pages: DataFrame, offer_pages: DataFrame, work: str) -> DataFrame:
     """Every page that the stock report and the offer ingest need and the store lacks: the next crawl's work list."""
-    parts = materialise(spark, ch.listing_parts(current_pages(listing_pages)), f"{work}/listing_parts")
+    parts = materialise(spark, ch.listing_parts(pages_to_parse(listing_pages)), f"{work}/listing_parts")
     visited = ch.pagination_chain(seeds, parts, f"{work}/chain").select("page_id").distinct()
     seen = parts.join(visited, "page_id", "left_semi")
     quotes = planned_quote_urls(QUOTE_BASE_URL, requests.select("ticker").distinct(), MAX_PAGES).select("url")
@@ -61,7 +61,7 @@ def history_backfill(spark: SparkSession, offer_pages: DataFrame, known_boroughs
     The history is written to ``work/history``, pages that give no record, with the reason, to ``work/rejects``.
     """
     pages = offer_pages.where(F.col("html").isNotNull())
-    parts = materialise(spark, of.offer_parts(pages, keep=("page_id", "url")), f"{work}/offer_parts")
+    parts = materialise(spark, of.offer_parts(dealt_pages(pages), keep=("page_id", "url")), f"{work}/offer_parts")
     values = materialise(spark, of.offer_values(parts, known_boroughs, F.lit(None)), f"{work}/values")
     of.rejects(parts, values).write.parquet(f"{work}/rejects")
     fetched = pages.select("page_id", "fetched_at")

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from pagewright.jobs import staged_batch
 from pagewright.operators.history import merge_delta
 from pagewright.operators.offers import offer_parts, offer_values
+from pagewright.plans import offer_ingest
 from pagewright.plans.stock_report import stock_price_report
-from pagewright.sources.pages import current_pages
+from pagewright.sources import pages as pages_module
+from pagewright.sources.pages import current_pages, pages_to_parse
 from pagewright.sources.tables import read_table
 from pagewright.workspace import run_dir
 
@@ -51,3 +57,42 @@ def test_merge_plan_has_no_python_or_pair_joins(spark, sf001):
     text = plan_text(merge_delta(read_table(spark, sf001, "offer_history"), staged))
     assert not any(j in text for j in PAIR_JOINS)
     assert "MapInArrow" not in text and "ArrowEvalPython" not in text
+
+
+def html_exchanges(df) -> list[str]:
+    """The exchanges of a plan whose rows carry html."""
+    text = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    steps = re.findall(r"^\(\d+\) (\w+)[^\n]*\n((?:[^\n]+\n)+)", text, re.M)
+    return [body for name, body in steps if name == "Exchange" and "html#" in body.split("Arguments")[0]]
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_html_moves_once_and_by_size(spark, sf001, no_broadcasts, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(pages_module, "TASK_BYTES", 20_000)
+    with pytest.raises(ZeroDivisionError):  # only the plan is wanted
+        stock_price_report(read_table(spark, sf001, "quote_pages"), read_table(spark, sf001, "quote_requests"),
+                           stage=lambda rows: parsed.append(rows) or 1 / 0)
+    lookup = read_table(spark, sf001, "offer_pages").select("page_id", "url")
+    parsed.append(offer_parts(pages_to_parse(read_table(spark, sf001, "offer_pages"), lookup)))
+    for df, name in zip(parsed, ("quote_pages", "offer_pages"), strict=True):
+        moved = html_exchanges(df)
+        tasks = os.path.getsize(f"{sf001}/{name}.parquet") // 20_000
+        assert len(moved) == 1 and tasks > 8
+        count = int(re.search(r"hashpartitioning\(page_id#\d+L, (\d+)\)", moved[0]).group(1))
+        assert 8 < count <= tasks
+
+
+def test_offer_ingest_moves_offer_html_once(spark, sf001, no_broadcasts, monkeypatch):
+    plans = []
+    real = offer_ingest.materialise
+    monkeypatch.setattr(offer_ingest, "materialise", lambda s, df, path: plans.append(html_exchanges(df)) or real(s, df, path))
+    t = {n: read_table(spark, sf001, n) for n in ("search_seeds", "listing_pages", "offer_pages", "known_boroughs")}
+    offer_ingest.offer_ingest(spark, *t.values(), F.lit("2025-01-01 00:00:00"), run_dir(spark, "test_plans"))
+    assert [len(p) for p in plans] == [1, 0, 1, 0]  # listing parts, lookup, offer parts, values
