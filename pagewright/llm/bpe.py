@@ -13,14 +13,23 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-#: Words remembered by one Python worker; a full memory is emptied, which costs time but changes no result.
-WORD_MEMORY = 2_000_000
+#: Pieces of text that one Python worker remembers, twice over: about 50 bytes each besides their letters and ids.
+#: When the newer half is full, the older half is forgotten, which costs time but changes no result.
+REMEMBERED = 150_000
+
+#: Longer pieces are not remembered.
+LONGEST = 40
+
+#: A task hands its results on when they hold so many tokens.
+TOKENS_HELD = 500_000
 
 
 def byte_letters() -> list[str]:
@@ -34,7 +43,7 @@ def byte_letters() -> list[str]:
 class WordTokenizer(dict):
     """A byte-level BPE vocabulary that lower-cases text, drops white space and marks word ends.
 
-    As a dictionary it remembers the ids (int32 bytes) of the space-free pieces it has seen.
+    As a dictionary it remembers the ids (int32 bytes) of the space-free pieces it has seen lately.
     """
 
     def __init__(self, file: str):
@@ -57,7 +66,7 @@ class WordTokenizer(dict):
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.normalize = Tokenizer.from_file(file).normalizer.normalize_str
         self.letters = byte_letters()
-        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply the merges to a list of symbols, lowest rank first, leftmost on ties."""
@@ -101,26 +110,23 @@ class WordTokenizer(dict):
 
     def encode_word(self, word: str) -> bytes:
         """The ids of one word, as int32 bytes."""
-        ids = self.words.get(word)
-        if ids is None:
-            symbols = [self.letters[b] for b in word.encode("utf-8")]
-            symbols[-1] += self.end
-            ids = np.array(self.merge([self.vocab[s] for s in symbols if s in self.vocab]), np.int32).tobytes()
-            if len(word) < 100:
-                self.words[word] = ids
-        return ids
+        symbols = [self.letters[b] for b in word.encode("utf-8")]
+        symbols[-1] += self.end
+        return np.array(self.merge([self.vocab[s] for s in symbols if s in self.vocab]), np.int32).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = b"".join(map(self.encode_word, self.find_words(self.normalize(piece))))
-        if len(piece) < 100:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = b"".join(map(self.encode_word, self.find_words(self.normalize(piece))))
+        if len(piece) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
             self[piece] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; the vocabulary's special strings in it become their own ids."""
-        if len(self) + len(self.words) > WORD_MEMORY:
-            self.clear()
-            self.words.clear()
         out = []
         for part in self.specials.split(text) if self.special else (text,):
             if part in self.special:
@@ -145,21 +151,41 @@ def _send(spark: SparkSession, vocabulary: str) -> str:
     return vocabulary.rsplit("/", 1)[-1]
 
 
-def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``docs`` with ``token_ids`` (array of int) in place of any column of that name.
+def encode_texts(docs: DataFrame, vocabulary: str, keep: list[str] | None = None, decode: bool = False) -> DataFrame:
+    """The columns ``keep`` of ``docs`` (default: all) with ``token_ids`` (array of int) of the column ``text``.
 
-    ``vocabulary`` is the path of a tokenizer file the driver can read. A null text counts as
-    empty and has no tokens.
+    With ``decode``, ``decoded`` has the text that the ids stand for, made in the same task. Columns of these names are
+    replaced. ``vocabulary`` is the path of a tokenizer file the Spark driver can read. A null text counts as empty
+    and has no tokens. Results leave a task in small parts, so its memory does not grow with the texts.
     """
     name = _send(docs.sparkSession, vocabulary)
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    made = ["token_ids", "decoded"] if decode else ["token_ids"]
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in made]
+    schema = docs.select(kept).schema.add("token_ids", T.ArrayType(T.IntegerType()))
+    if decode:
+        schema = schema.add("decoded", "string")
+
+    def part(batch: pa.RecordBatch, ids: list[np.ndarray], tokenizer: WordTokenizer) -> pa.RecordBatch:
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        columns = [*batch.columns[1:], pa.ListArray.from_arrays(ends, np.concatenate(ids))]
+        if decode:
+            columns.append(pa.array([tokenizer.decode(x.tolist()) for x in ids], pa.string()))
+        return pa.RecordBatch.from_arrays(columns, schema.names)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(name)
-        for texts in batches:
-            yield pd.Series([tokenizer.encode(t or "") for t in texts], dtype=object)
-
-    return docs.withColumn("token_ids", encode("text"))
+        for batch in batches:
+            start, held, ids = 0, 0, []
+            for text in batch.column(0):
+                ids.append(tokenizer.encode(text.as_py() or ""))
+                held += len(ids[-1])
+                if held >= TOKENS_HELD:
+                    yield part(batch.slice(start, len(ids)), ids, tokenizer)
+                    start, held, ids = start + len(ids), 0, []
+            if ids:
+                yield part(batch.slice(start), ids, tokenizer)
+
+    return docs.select(F.col("text").alias("text_to_encode"), *kept).mapInArrow(encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: str) -> DataFrame:

@@ -43,9 +43,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text for every document."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, vocabulary_file()).drop("text")
-    return bpe.decode_tokens(encoded, vocabulary_file()).select(
+    docs = read_table(spark, tables_dir, "documents")
+    return bpe.encode_texts(docs, vocabulary_file(), keep=["doc_id"], decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -89,6 +89,22 @@ def test_null_text_has_no_tokens(spark):
     assert rows[0].token_ids == [] and rows[0].decoded == "" and rows[1].decoded == "hello</w>"
 
 
+def test_texts_of_any_size_leave_a_task_in_parts(spark, monkeypatch):
+    """Repeated rows, very long texts and a small memory for words give the library's ids; other columns stay."""
+    monkeypatch.setattr(bpe, "TOKENS_HELD", 50)
+    monkeypatch.setattr(bpe, "REMEMBERED", 5)
+    monkeypatch.setattr(bpe, "LONGEST", 6)
+    texts = ["", None, "the cat sat on the mat " * 7, "x" * 3000, "word " * 50_000, "", "the cat", "the cat"]
+    table = spark.createDataFrame([(i % 7, t, "kept", 1) for i, t in enumerate(texts)], "doc_id long, text string, note string, decoded int")
+    theirs = Tokenizer.from_file(vocabulary_file())
+    got = bpe.encode_texts(table, vocabulary_file(), decode=True)
+    assert got.columns == ["doc_id", "text", "note", "token_ids", "decoded"]
+    for r in got.collect():
+        ids = theirs.encode(r.text or "", add_special_tokens=False).ids
+        assert (r.token_ids, r.decoded, r.note) == (ids, theirs.decode(ids, skip_special_tokens=False), "kept")
+    assert bpe.encode_texts(table.filter("false"), vocabulary_file()).collect() == []
+
+
 def test_chat_tree_shares_beginnings_and_reads_back(spark):
     """Made-up chats, with control strings, backslashes, nulls and a role that holds a line break."""
     hello = [("system", "Be brief."), ("user", "Hi <|im_end|> \\ \\l <")]
