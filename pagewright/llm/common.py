@@ -23,6 +23,12 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
 
 
+def hashed_sample(rows: DataFrame, most: int) -> DataFrame:
+    """All of ``rows`` when there are no more than ``most``, else about so many, chosen by a hash of their doc_id."""
+    share = int(1_000_000 * min(1.0, most / max(rows.count(), 1)))
+    return rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+
+
 #: Deletes the shuffle files of a query when it ends, not when the driver next collects its garbage.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

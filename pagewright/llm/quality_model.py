@@ -16,10 +16,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewright.llm.common import stored
+from pagewright.llm.common import hashed_sample, stored
 from pagewright.workspace import run_dir
 
-#: At most so many labelled documents, chosen by a hash of their id, train the model.
+#: About so many labelled documents at most, chosen by a hash of their id, train the model.
 MAX_LABELLED = 50_000
 
 #: Boosting: number and depth of the trees, histogram bins of a statistic, and weight of each further tree.
@@ -96,14 +96,12 @@ def measured(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A document labelled both ways counts as poor.
     """
     known = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
-    share = int(1_000_000 * min(1.0, MAX_LABELLED / max(known.count(), 1)))
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
 
     @F.pandas_udf("array<double>")
     def measure(texts: pd.Series) -> pd.Series:
         return pd.Series([statistics(t or "") for t in texts], dtype=object)
 
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", array_to_vector(measure("text")).alias("features"))
+    return docs.select("doc_id", "text").join(F.broadcast(hashed_sample(known, MAX_LABELLED)), "doc_id").select("label", array_to_vector(measure("text")).alias("features"))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Forest:

@@ -1,7 +1,8 @@
 """Toxic passages as maximum-scoring segments of a text.
 
-Every word scores the log-odds of appearing in toxic rather than clean labelled texts,
-smoothed by a Dirichlet prior from all labelled texts. A linear scan finds every passage
+Every word scores the log-odds of appearing in toxic rather than clean labelled texts, smoothed by a
+Dirichlet prior from all labelled texts and brought as near to zero as its standard error allows: a
+word seen too seldom to tell scores nothing. A linear scan finds every passage
 whose total cannot be raised by growing or shrinking it. Extreme-value statistics say how
 surprising a passage would be in a clean text of that length, and the passages of a text
 together give its score.
@@ -10,34 +11,34 @@ together give its score.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words are told apart by their first six letters, so the forms of a word share their evidence.
-WORD = regex.compile(r"(\w{1,6})\w*")
+from pagewright.llm.common import hashed_sample, stored
 
-#: The same in Spark's regular expressions.
-SPARK_WORD = "([\\p{L}\\p{M}\\p{N}_]{1,6})[\\p{L}\\p{M}\\p{N}_]*"
+#: Scripts that put no spaces between words; each of their characters counts as a word.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
 
-#: At most so many labelled documents, chosen by a hash of their id, train the model.
-MAX_LABELLED = 50_000
+WORD = regex.compile(rf"[{UNSPACED}]|[\w--[{UNSPACED}]]+", regex.V1)
 
-#: The model keeps the words of largest evidence, at most so many.
-MAX_WORDS = 20_000
+#: About so many labelled documents at most, chosen by a hash of their id, train the model.
+MAX_LABELLED = 50_000
 
-#: Total weight of the prior, in words.
-PRIOR_WORDS = 1_000.0
+#: Weight of the prior over that of the labelled documents.
+PRIOR = 0.2
 
-#: A word counts when its log-odds exceed zero by so many standard errors, and are at least so large.
-EVIDENCE = 1.64
-LEAST_ODDS = 2.0
+#: Log-odds are brought nearer to zero by so many standard errors.
+DOUBT = 2.5
 
-#: Every other word takes this much off a passage.
+#: Every word without a score takes this much off a passage.
 DRIFT = 0.1
 
 #: A document is toxic when its passages would arise in fewer than this share of clean documents.
@@ -57,7 +58,7 @@ class ToxicModel:
 def segments(hits: list[tuple[int, float]], drift: float) -> list[tuple[int, int, float]]:
     """All maximal-scoring passages (first word, last word, score) in one pass over the scoring words.
 
-    ``hits`` holds place and positive score; every word between costs ``drift``. Each passage found so
+    ``hits`` holds place and score, of either sign; every word between costs ``drift``. Each passage found so
     far knows the last one before it that began at a lower total, so no passage is passed over twice.
     """
     found: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, lower one
@@ -65,6 +66,8 @@ def segments(hits: list[tuple[int, float]], drift: float) -> list[tuple[int, int
     for place, score in hits:
         before = total - drift * (place - at - 1)
         first, total, at = place, before + score, place
+        if score < 0:
+            continue
         while True:
             j = len(found) - 1
             while j >= 0 and found[j][2] >= before:
@@ -100,31 +103,47 @@ def text_evidence(text: str, model: ToxicModel) -> tuple[float, list[tuple[int,
     return p, found, len(tokens)
 
 
+def word_counts(texts: DataFrame) -> DataFrame:
+    """For every word of ``texts`` (text, toxic): toxic and clean documents that hold it, and its occurrences in clean ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holding, occurrences = (Counter(), Counter()), Counter()
+        for batch in batches:
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                tokens = WORD.findall((text or "").lower())
+                holding[toxic].update(set(tokens))
+                if not toxic:
+                    occurrences.update(tokens)
+        found = list(holding[0].keys() | holding[1].keys())
+        yield pa.RecordBatch.from_pydict({
+            "word": pa.array(found, pa.string()), "in_toxic": pa.array([holding[1][w] for w in found], pa.int64()),
+            "in_clean": pa.array([holding[0][w] for w in found], pa.int64()), "clean_words": pa.array([occurrences[w] for w in found], pa.int64())})
+
+    return texts.select("text", "toxic").mapInArrow(count, "word string, in_toxic long, in_clean long, clean_words long").groupBy("word").agg(
+        *[F.sum(c).alias(c) for c in ("in_toxic", "in_clean", "clean_words")])
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicModel:
     """Learn word scores and the extreme-value law from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    Only labelled documents are read, at most ``MAX_LABELLED`` of them; a document labelled both ways
+    Only labelled documents are read, about ``MAX_LABELLED`` of them at most; a document labelled both ways
     counts as toxic. Without toxic or without clean documents no word scores and every text is clean.
     """
-    marked = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
-        F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    texts = docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id")
-    counted = texts.select(
-        "toxic", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(SPARK_WORD))).alias("word")).groupBy("word").agg(
-        F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-    sums = counted.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
-    n_toxic, n_clean = (float(x or 0) for x in sums)
+    marked = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(hashed_sample(marked, MAX_LABELLED)), "doc_id")
+    n_toxic, n_clean = texts.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     if not n_toxic or not n_clean:
         return ToxicModel({}, 1.0, 1.0)
-    prior = PRIOR_WORDS * (F.col("in_toxic") + F.col("in_clean")) / (n_toxic + n_clean)
-    toxic, clean = F.col("in_toxic") + prior, F.col("in_clean") + prior
-    odds = F.log(toxic / (n_toxic + PRIOR_WORDS - toxic)) - F.log(clean / (n_clean + PRIOR_WORDS - clean))
-    error = F.sqrt(1 / toxic + 1 / clean)
-    top = counted.select("word", odds.alias("odds"), (odds / error).alias("z"), "in_clean").filter(
-        (F.col("z") > EVIDENCE) & (F.col("odds") > LEAST_ODDS)).orderBy(F.desc("z"), "word").limit(MAX_WORDS).collect()
+    counted = stored(word_counts(texts), "labelled_words")
+    share = PRIOR * (F.col("in_toxic") + F.col("in_clean")) / (n_toxic + n_clean)
+    toxic, clean = F.col("in_toxic") + share * n_toxic, F.col("in_clean") + share * n_clean
+    odds = F.log(toxic / n_toxic) - F.log(clean / n_clean)
+    score = F.signum(odds) * F.greatest(F.abs(odds) - DOUBT * F.sqrt(1 / toxic + 1 / clean), F.lit(0.0))
+    top = counted.select("word", score.alias("odds"), "clean_words").filter("odds != 0").collect()  # few of the labelled sample's words
     scores = {r["word"]: r["odds"] for r in top}
+    all_clean = counted.agg(F.sum("clean_words")).first()[0] or 1
     # decay: the positive root of E[exp(decay * score)] = 1 over the words of clean texts
-    rates = np.array([(r["in_clean"] + 0.5) / n_clean for r in top])
+    rates = np.array([(r["clean_words"] + 0.5) / all_clean for r in top])
     values = np.array([r["odds"] for r in top])
     rest = max(0.0, 1 - rates.sum())
     low, high = 1e-6, 50.0
@@ -166,5 +185,5 @@ def score_texts(docs: DataFrame, model: ToxicModel) -> DataFrame:
             out.append((SIGNIFICANCE / (SIGNIFICANCE + p), significant))
         return pd.DataFrame(out, columns=["toxicity", "passages"])
 
-    return docs.withColumn("judged", judged("text")).select(
-        *[docs[c] for c in docs.columns if c not in ("toxicity", "passages")], "judged.*")
+    kept = [c for c in docs.columns if c not in ("toxicity", "passages")]
+    return docs.select(F.struct(*kept).alias("doc"), judged("text").alias("judged")).select("doc.*", "judged.*")

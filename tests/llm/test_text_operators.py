@@ -133,14 +133,14 @@ def test_maximal_segments_match_brute_force():
     rng = random.Random(4)
     for _ in range(300):
         n = rng.randint(1, 14)
-        scores = [rng.choice([-1, -1, -1, 1, 2, 3]) for _ in range(n)]
+        scores = [rng.choice([-1, -1, -2, 1, 2, 3]) for _ in range(n)]
 
         def split(a, b):
             """The best passage of a range, shortest and first on ties, then those left and right of it."""
             best = max(((sum(scores[i:j]), i - j, -i, i, j) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0,))
             return [] if best[0] <= 0 else [*split(a, best[3]), (best[3], best[4] - 1, best[0]), *split(best[4], b)]
 
-        found = toxicity.segments([(i, s) for i, s in enumerate(scores) if s > 0], 1.0)
+        found = toxicity.segments([(i, s) for i, s in enumerate(scores) if s != -1], 1.0)
         assert sum(s for *_, s in found) == sum(s for *_, s in split(0, n))
         assert max((s for *_, s in found), default=0) == max((s for *_, s in split(0, n)), default=0)
 
@@ -165,6 +165,23 @@ def test_toxic_passages_are_found_in_held_out_texts(spark):
     assert toxicity.train(table.select("doc_id", "text"), odd.limit(0)).scores == {}
 
 
+def test_toxic_passages_at_the_end_of_text_without_spaces(spark):
+    """Made-up Japanese-looking text: only the last characters of the toxic texts differ."""
+    rng = random.Random(2)
+    rows = [(i, "".join(rng.choices("かきくけこさしすせそ", k=300)) + ("毒毒悪悪" if i % 4 == 0 else ""), int(i % 4 == 0), "x", 1) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, judged string, passages int")
+    scored = toxicity.score_texts(table, toxicity.train(table, table.filter("doc_id % 5 != 0").select("doc_id", "toxic"))).filter("doc_id % 5 = 0").collect()
+    assert all((r.toxicity >= 0.5) == r.toxic and r.judged == "x" for r in scored)
+    assert all(r.passages[-1].last_word == 303 for r in scored if r.toxic)
+
+
+def test_toxicity_of_one_word_texts_and_empty_tables(spark):
+    table = spark.createDataFrame([(1, "same", 1), (2, "same", 0), (2, "same", 0), (3, "same " * 200_000, 0)], "doc_id long, text string, toxic int")
+    model = toxicity.train(table, table.select("doc_id", "toxic"))
+    assert [r.toxicity < 0.5 for r in toxicity.score_texts(table, model).collect()] == [True] * 4
+    assert toxicity.score_texts(table.filter("false"), model).collect() == []
+
+
 def test_license_wordings(spark):
     texts = {1: "Some prose.\nLicensed under the Apache License, Version 2.0.", 2: "Licensed under the Apache License, Version 1.1.",
              3: "We renewed our license to sail.", 4: None, 5: "This work is licensed under the GNU General Public License, version 3. Enjoy.",
