@@ -8,7 +8,8 @@ each costs logarithmic time and a word of any length is encoded without rescanni
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,11 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-#: Pieces of text that one Python worker remembers, twice over: about 50 bytes each besides their letters and ids.
-#: When the newer half is full, the older half is forgotten, which costs time but changes no result.
-REMEMBERED = 150_000
+#: Results that each memory of a Python worker holds in its newer half, of about 200 bytes each.
+REMEMBERED = 300_000
 
-#: Longer pieces are not remembered.
+#: Results for longer keys are not remembered.
 LONGEST = 40
 
 #: A task hands its results on when they hold so many tokens.
@@ -40,14 +40,33 @@ def byte_letters() -> list[str]:
     return [c for _, c in sorted((letters | {b: chr(256 + i) for i, b in enumerate(hidden)}).items())]
 
 
-class WordTokenizer(dict):
-    """A byte-level BPE vocabulary that lower-cases text, drops white space and marks word ends.
+class Recent(dict):
+    """Remembers what ``make`` gave for the keys met lately.
 
-    As a dictionary it remembers the ids (int32 bytes) of the space-free pieces it has seen lately.
+    When the newer half is full, the older half is forgotten, which costs time but changes no result.
     """
 
-    def __init__(self, file: str):
+    def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
+        self.make = make
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
+class WordTokenizer:
+    """A byte-level BPE vocabulary that lower-cases text, drops white space and marks word ends."""
+
+    def __init__(self, file: str):
         with open(file, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
@@ -65,8 +84,10 @@ class WordTokenizer(dict):
         self.find_words = regex.compile(pattern.replace("\\s", "\\p{White_Space}")).findall
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.normalize = Tokenizer.from_file(file).normalizer.normalize_str
-        self.letters = byte_letters()
-        self.older: dict[str, bytes] = {}
+        self.inner = [self.vocab.get(c) for c in byte_letters()]  # byte -> its symbol
+        self.final = [self.vocab.get(c + self.end) for c in byte_letters()]  # the same at a word's end
+        self.words = Recent(self.encode_word)
+        self.pieces = Recent(self.encode_piece)
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply the merges to a list of symbols, lowest rank first, leftmost on ties."""
@@ -76,13 +97,16 @@ class WordTokenizer(dict):
         never = len(merged) * n
         # Leaf i holds rank * n + i of the pair that starts at symbol i, so the smallest leaf is the next merge.
         size = 1 << (n - 2).bit_length()
-        tree = [never] * (2 * size)
-        for i in range(n - 1):
-            r = rank(ids[i] << 20 | ids[i + 1])
-            if r is not None:
-                tree[size + i] = r * n + i
-        for k in range(size - 1, 0, -1):
-            tree[k] = min(tree[2 * k], tree[2 * k + 1])
+        pairs = map(rank, [left << 20 | right for left, right in zip(ids, ids[1:])])
+        level = [never if r is None else r * n + i for i, r in enumerate(pairs)]
+        level += [never] * (size - len(level))
+        levels = [level]
+        while len(level) > 1:
+            level = list(map(min, level[::2], level[1::2]))
+            levels.append(level)
+        tree = [never]
+        for level in reversed(levels):
+            tree += level
         after, before = list(range(1, n + 2)), list(range(-1, n))
         while tree[1] < never:
             r, i = divmod(tree[1], n)
@@ -110,20 +134,15 @@ class WordTokenizer(dict):
 
     def encode_word(self, word: str) -> bytes:
         """The ids of one word, as int32 bytes."""
-        symbols = [self.letters[b] for b in word.encode("utf-8")]
-        symbols[-1] += self.end
-        return np.array(self.merge([self.vocab[s] for s in symbols if s in self.vocab]), np.int32).tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.older.get(piece)
-        if ids is None:
-            ids = b"".join(map(self.encode_word, self.find_words(self.normalize(piece))))
-        if len(piece) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = ids
-        return ids
+        data = word.encode("utf-8")
+        symbols = [self.inner[b] for b in data[:-1]]
+        symbols.append(self.final[data[-1]])
+        return array("i", self.merge([s for s in symbols if s is not None])).tobytes()
+
+    def encode_piece(self, piece: str) -> bytes:
+        """The ids of text without a space: no word or normal form reaches across one."""
+        words = self.find_words(piece.lower() if piece.isascii() else self.normalize(piece))
+        return self.words[words[0]] if len(words) == 1 else b"".join([self.words[w] for w in words])
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; the vocabulary's special strings in it become their own ids."""
@@ -132,7 +151,7 @@ class WordTokenizer(dict):
             if part in self.special:
                 out.append(np.int32(self.special[part]).tobytes())
             else:
-                out += map(self.__getitem__, part.split(" "))  # no word or normal form reaches across a space
+                out += map(self.pieces.__getitem__, part.split(" "))
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids) -> str:
