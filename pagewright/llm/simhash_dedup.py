@@ -151,8 +151,12 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Data
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id.
 
-    Of rows that repeat this doc_id one stays. Rows without a doc_id stay, since no group names them.
+    Rows are told apart by doc_id and text, so texts that share a doc_id are judged each on its own, and of rows
+    that repeat both one stays. Rows without a doc_id stay, since no group names them.
     """
-    kept = simhash_groups(docs, shingle, distance).filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.filter("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.filter("doc_id is null"))
+    row = F.struct("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    named = docs.filter("doc_id is not null").select(F.struct(*docs.columns).alias("doc"), "text", row.alias("row"))
+    kept = simhash_groups(named.select(F.col("row").alias("doc_id"), "text"), shingle, distance).filter(
+        "doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
+    left = named.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
+    return left.unionByName(docs.filter("doc_id is null"))
