@@ -25,7 +25,7 @@ from pagewright.operators.trailing import trailing_month_avg as trailing_month_a
 from pagewright.plans import stock_report as sr
 from pagewright.schemas import HISTORY_COLUMNS, OFFER_COLUMNS
 from pagewright.sources.history_store import HistoryStore
-from pagewright.sources.pages import current_pages, marker_slice, pages_to_parse
+from pagewright.sources.pages import current_pages, dealt_pages, marker_slice, pages_to_parse
 from pagewright.sources.tables import read_table
 from pagewright.workspace import run_dir
 
@@ -176,7 +176,7 @@ def round_half_even_job(spark: SparkSession, d: str) -> DataFrame:
 def quote_snapshot_conflicts(spark: SparkSession, d: str) -> DataFrame:
     """Ticker days whose quoted values differ between stored snapshots (all fetches, not only current)."""
     pages = _t(spark, d, "quote_pages").where(F.col("html").isNotNull()).select("page_id", "url", "html")
-    rows, _ = qt.quote_rows_and_rejects(pages, keep=("page_id", "url"))
+    rows, _ = qt.quote_rows_and_rejects(dealt_pages(pages), keep=("page_id", "url"))
     values = F.struct("open", "high", "low", "close", "volume", "turnover")
     return (
         rows.withColumn("ticker", qt.ticker_of(F.col("url")))
@@ -189,7 +189,7 @@ def quote_snapshot_conflicts(spark: SparkSession, d: str) -> DataFrame:
 def daily_quote_series(spark: SparkSession, d: str) -> DataFrame:
     """Each ticker's trading days once, from all stored fetches of its quote pages."""
     pages = _t(spark, d, "quote_pages").where(F.col("html").isNotNull())
-    return qt.daily_quote_series(pages)
+    return qt.daily_quote_series(dealt_pages(pages))
 
 
 # ------------------------------------------------------------------ history
