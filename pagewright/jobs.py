@@ -337,6 +337,11 @@ def stale_offers(spark: SparkSession, d: str) -> DataFrame:
     return market.stale_offers(_t(spark, d, "search_visits"), _t(spark, d, "offer_history"))
 
 
+def time_on_market(spark: SparkSession, d: str) -> DataFrame:
+    """How long offers stay listed in each district."""
+    return market.time_on_market(_t(spark, d, "search_visits"), _t(spark, d, "offer_history"))
+
+
 # ------------------------------------------------------------------ the page store
 
 

@@ -1,4 +1,4 @@
-"""Market reports: district price index, comparable offers, offers that have probably been delisted.
+"""Market reports: district price index, comparable offers, probably delisted offers, time on the market.
 
 A district, a surface or an offer link can hold a large share of all rows, so each report first
 sums its rows by a key of bounded range -- whole prices, distinct surfaces, link groups -- and
@@ -79,15 +79,20 @@ def offer_comparables(history: DataFrame) -> DataFrame:
         (F.col("price_per_m2") / mean).alias("price_ratio"))
 
 
+def listing_spans(visits: DataFrame) -> DataFrame:
+    """``search_url``, link key, ``first`` and ``last``: when each search listed each offer."""
+    listed = visits.select("search_url", "run_at", F.explode("links").alias("link")).where(F.col("link").isNotNull())
+    return listed.groupBy("search_url", link_key(F.col("link")).alias(KEY)).agg(
+        F.min("run_at").alias("first"), F.max("run_at").alias("last"))
+
+
 def stale_offers(visits: DataFrame, history: DataFrame, days: int = 30) -> DataFrame:
     """Offers no search has listed, and no upload has renewed, for ``days`` while their search stayed active.
 
     A search's cutoff is its last listing of any offer minus ``days``. ``relisted_offers`` counts the offers it
     listed both before the cutoff and since; a search without one gives no rows.
     """
-    listed = visits.select("search_url", "run_at", F.explode("links").alias("link")).where(F.col("link").isNotNull())
-    spans = listed.groupBy("search_url", link_key(F.col("link")).alias(KEY)).agg(
-        F.min("run_at").alias("first"), F.max("run_at").alias("last"))
+    spans = listing_spans(visits)
     cutoffs = spans.groupBy("search_url").agg((F.max("last") - F.make_dt_interval(F.lit(days))).alias("cutoff"))
     cut = spans.join(cutoffs, "search_url")
     active = cut.groupBy("search_url").agg(
@@ -102,3 +107,29 @@ def stale_offers(visits: DataFrame, history: DataFrame, days: int = 30) -> DataF
         .where((F.col("last_listed") < F.col("cutoff")) & (F.col("latest_upload") < F.col("cutoff")))
         .select("search_url", KEY, "latest_upload", "last_listed", "relisted_offers")
     )
+
+
+def time_on_market(visits: DataFrame, history: DataFrame, days: int = 30) -> DataFrame:
+    """The share of each district's offers still listed after so many days (Kaplan-Meier), at every age some went.
+
+    An offer lasts from its first upload to its last listing. It is gone when one of its searches went on
+    listing offers for over ``days`` after that; until then nobody knows, so it only counts as
+    listed up to its age. Offers uploaded before the first search are left out: searches show only
+    those of them that lasted.
+    """
+    spans = listing_spans(visits)
+    active = spans.groupBy("search_url").agg(F.max("last").alias("active"))
+    seen = spans.join(active, "search_url").groupBy(KEY).agg(F.max("last").alias("ended"), F.max("active").alias("active"))
+    placed = F.when(F.col("district").isNotNull(), F.struct("id", "district"))
+    uploaded = history.where(F.col("link").isNotNull()).groupBy(link_key(F.col("link")).alias(KEY)).agg(
+        F.min("upload_date").alias("started"), F.min(placed)["district"].alias("district"))
+    opened = visits.agg(F.min("run_at")).scalar()
+    offers = seen.join(uploaded, KEY).where(
+        (F.col("started") >= opened) & (F.col("ended") >= F.col("started")) & F.col("district").isNotNull())
+    ages = offers.groupBy("district", F.datediff("ended", "started").alias("age_days")).agg(
+        F.count("*").alias("offers"), F.count_if(F.col("active") > F.col("ended") + F.make_dt_interval(F.lit(days))).alias("gone"))
+    district = Window.partitionBy("district")
+    at_risk = F.sum("offers").over(district.orderBy(F.desc("age_days")))
+    left = F.product(1 - F.col("gone") / F.col("at_risk")).over(district.orderBy("age_days"))
+    return ages.withColumn("at_risk", at_risk).where(F.col("gone") > 0).select(
+        "district", "age_days", "at_risk", "gone", left.alias("still_listed"))
