@@ -215,3 +215,11 @@ def test_rates_meet_the_targets(spark):
     used = [sum(r.rate * r.tokens * r.posterior[k] for r in rates) for k in range(3)]
     assert all(abs(u / sum(used) - t) < 0.01 for u, t in zip(used, (0.4, 0.4, 0.2))) and min(r.rate for r in rates) >= 0
     assert mixing.mix(table, labelled.limit(0), {"a": 1.0}).count() == table.count()
+
+
+def test_of_overlapping_notices_the_one_that_saves_most_bytes_stays():
+    """Made-up notices that share three words: one has more words, the other, with long words, helps more to compress."""
+    short = "a b c d e f g h i j k l"
+    long = "j k l " + " ".join(word * 2 for word in ("quixotry", "vexingly", "jackdaws", "zephyrus", "fjordway", "mythical", "boxwoods"))
+    found = license_scan.find_notices(short + long[5:], (("words", short), ("bytes", long)))
+    assert [(x[0], x[1]) for x in found] == [(0, "bytes")]
