@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from pagewright.functions.text import link_key
 from pagewright.operators.history import latest_offer_version
+from pagewright.plans.offer_ingest import materialise
+from pagewright.workspace import run_dir
 
 CATEGORICAL = ["district", "borough", "market", "building_type", "building_material", "heating", "windows",
                "finishing_state", "ownership"]
@@ -39,11 +41,17 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def training_rows(history: DataFrame) -> DataFrame:
-    """Current priced versions with their price per square metre."""
+    """Current priced versions with their price per square metre.
+
+    They are written and read back, since training reads them a dozen times and finding the
+    current versions sends one row per link to every executor.
+    """
     latest = latest_offer_version(history)
-    return latest.where((F.col("price") > 0) & (F.col("surface") > 0)).withColumn(
+    rows = latest.where((F.col("price") > 0) & (F.col("surface") > 0)).withColumn(
         TARGET, (F.col("price") / F.col("surface")).cast("double")
     )
+    spark = history.sparkSession
+    return materialise(spark, rows, f"{run_dir(spark, 'offer_price_model')}/training")
 
 
 def build_pipeline(reg_param: float = 0.1) -> Pipeline:

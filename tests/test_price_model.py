@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pagewright import jobs
-from pagewright.plans.price_model import held_out_errors, unpriced_offers
+from pagewright.plans.price_model import held_out_errors, training_rows, unpriced_offers
 from pagewright.sources.tables import read_table
 
 
@@ -20,3 +20,9 @@ def test_every_unpriced_offer_is_scored(spark, sf001):
     rows = out.collect()
     assert len(rows) == expected > 0
     assert all(r["price_per_m2"] is not None for r in rows)
+
+
+def test_training_does_not_look_up_current_versions_again(spark, sf001):
+    rows = training_rows(read_table(spark, sf001, "offer_history"))
+    assert rows.count() > 0
+    assert "Join" not in rows._jdf.queryExecution().toString()
