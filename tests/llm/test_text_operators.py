@@ -7,6 +7,7 @@ import random
 import re
 import unicodedata
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -175,6 +176,31 @@ def test_toxic_passages_at_the_end_of_text_without_spaces(spark):
     assert all(r.passages[-1].last_word == 303 for r in scored if r.toxic)
 
 
+def test_encoding_frees_the_words_it_remembered(spark):
+    """Token ids stay the same after the memory is freed; the text is made up."""
+    docs = spark.createDataFrame([(1, "Some words, to remember")], "doc_id long, text string").coalesce(1)
+    ids = bpe.encode_texts(docs, vocabulary_file(), forget=True)
+    assert ids.first().token_ids == bpe.encode_texts(docs, vocabulary_file()).first().token_ids
+    tokenizer = bpe.WordTokenizer(vocabulary_file())
+    before = tokenizer.encode("Some words, to remember").tolist()
+    assert tokenizer.words and tokenizer.pieces
+    tokenizer.forget()
+    assert not (tokenizer.words or tokenizer.words.older or tokenizer.pieces or tokenizer.pieces.older)
+    assert tokenizer.encode("Some words, to remember").tolist() == before == ids.first().token_ids
+
+
+def test_word_counts_leave_a_task_in_small_parts(monkeypatch):
+    """Made-up texts of ever new words beside one that all of them hold."""
+    monkeypatch.setattr(toxicity, "WORDS_HELD", 100)
+    texts = [f"common common own{i} other{i}" for i in range(500)] + [None]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "toxic": [i % 2 for i in range(501)]})
+    parts = list(toxicity.count_words(iter([batch, batch])))
+    assert max(p.num_rows for p in parts) <= 102
+    counts = pa.Table.from_batches(parts).group_by("word").aggregate([(c, "sum") for c in ("in_toxic", "in_clean", "clean_words")])
+    found = {r["word"]: (r["in_toxic_sum"], r["in_clean_sum"], r["clean_words_sum"]) for r in counts.to_pylist()}
+    assert len(found) == 1001 and found["common"] == (500, 500, 1000) and found["own1"] == (2, 0, 0) and found["other4"] == (0, 2, 2)
+
+
 def test_toxicity_of_one_word_texts_and_empty_tables(spark):
     table = spark.createDataFrame([(1, "same", 1), (2, "same", 0), (2, "same", 0), (3, "same " * 200_000, 0)], "doc_id long, text string, toxic int")
     model = toxicity.train(table, table.select("doc_id", "toxic"))
