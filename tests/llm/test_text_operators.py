@@ -166,6 +166,22 @@ def test_toxic_passages_are_found_in_held_out_texts(spark):
     assert toxicity.train(table.select("doc_id", "text"), odd.limit(0)).scores == {}
 
 
+def test_a_repeated_word_of_little_weight_is_no_toxic_passage():
+    """Made-up text and word scores."""
+    model = toxicity.ToxicModel({"zu": 0.1, "vilezzo": 3.0}, 3.0, 0.01)
+    assert toxicity.text_evidence("zu " * 500, model)[0] > toxicity.SIGNIFICANCE > toxicity.text_evidence("vilezzo", model)[0]
+
+
+def test_clean_texts_of_a_language_that_is_toxic_more_often_stay_clean(spark):
+    """Made-up texts; the words of one language score a little each, and clean texts hold several of them."""
+    own = {f"zu{k}": 0.8 for k in range(6)}
+    model = toxicity.ToxicModel(own | {"vilezzo": 3.0, "grobbix": 3.0, "snarfle": 3.0}, 3.0, 0.01)
+    rows = [(i, " ".join(own), 0) if i % 10 == 1 else (i, "vilezzo grobbix snarfle", 1) if i % 10 == 2 else (i, "plain words", 0) for i in range(300)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    flagged = lambda m: {r.doc_id % 10 for r in toxicity.score_texts(texts, m).filter("toxicity > 0.5").collect()}
+    assert flagged(model) == {1, 2} and flagged(toxicity.with_level(model, texts)) == {2}
+
+
 def test_toxic_passages_at_the_end_of_text_without_spaces(spark):
     """Made-up Japanese-looking text: only the last characters of the toxic texts differ."""
     rng = random.Random(2)
